@@ -56,27 +56,27 @@ def split_with_side(df: DataFrame, contract: Contract, side: str = "lado") -> Da
     return failed.unionByName(valid)
 
 
-def _rule_metrics(df: DataFrame, contract: Contract) -> list[Column]:
-    aggs = [F.count(F.lit(1)).alias("n")]
+def contract_metrics(df: DataFrame, contract: Contract) -> DataFrame:
+    """One row of counts for a whole table: rows, per-rule missing and unexpected counts,
+    rows rejected and rows passing (before de-duplication), from a single scan."""
+    broken = contract.broken_any()
+    aggs = [F.count(F.lit(1)).alias("n"),
+            F.count_if(broken).alias("rejected"),
+            F.count_if(~broken).alias("passing")]
     for i, rule in enumerate(contract.rules):
         aggs.append(F.count_if(F.col(rule.column).isNull()).alias(f"m{i}"))
         aggs.append(F.count_if(rule.broken(contract.schema)).alias(f"u{i}"))
-    return aggs
+    return df.agg(*aggs)
 
 
-def validation_report(df: DataFrame, contract: Contract, with_rule_id: bool = False) -> DataFrame:
-    """One row per rule with element, missing and unexpected counts, from a single scan.
-
-    unexpected_percent is over all rows for not_null rules and over non-NULL
-    values otherwise, NULL when that denominator is 0.  success is true when
-    no value is unexpected.
-    """
-    metrics = df.agg(*_rule_metrics(df, contract))
+def report_from_metrics(metrics: DataFrame, contract: Contract,
+                        with_rule_id: bool = False) -> DataFrame:
+    """Turn the single metrics row into one report row per rule."""
     entries = []
     for i, rule in enumerate(contract.rules):
         n, m, u = F.col("n"), F.col(f"m{i}"), F.col(f"u{i}")
         base = n if rule.kind == "not_null" else n - m
-        fields = [
+        entries.append(F.struct(
             F.lit(rule.rule_id).cast("bigint").alias("regla_id"),
             F.lit(rule.kind).alias("regla"),
             F.lit(rule.column).alias("columna"),
@@ -85,14 +85,23 @@ def validation_report(df: DataFrame, contract: Contract, with_rule_id: bool = Fa
             u.alias("unexpected_count"),
             F.when(base > 0, u.cast("double") * 100 / base).alias("unexpected_percent"),
             (u == 0).alias("success"),
-        ]
-        entries.append(F.struct(*fields))
+        ))
     columns = (["regla_id"] if with_rule_id else []) + REPORT_COLUMNS
     if not entries:
-        return df.sparkSession.createDataFrame([], _report_schema(with_rule_id))
+        return metrics.sparkSession.createDataFrame([], _report_schema(with_rule_id))
     return metrics.select(F.inline(F.array(*entries))).select(*columns)
 
 
+def validation_report(df: DataFrame, contract: Contract, with_rule_id: bool = False) -> DataFrame:
+    """One row per rule with element, missing and unexpected counts, from a single scan.
+
+    unexpected_percent is over all rows for not_null rules and over non-NULL
+    values otherwise, NULL when that denominator is 0.  success is true when
+    no value is unexpected.
+    """
+    return report_from_metrics(contract_metrics(df, contract), contract, with_rule_id)
+
+
 def _report_schema(with_rule_id: bool) -> str:
     head = "regla_id bigint, " if with_rule_id else ""
     return (head + "regla string, columna string, element_count bigint, missing_count bigint, "
