@@ -134,11 +134,17 @@ def vehicle_critical_readings(readings: DataFrame) -> DataFrame:
                     "temp_max"))
 
 
+def hour_of(ts: Column) -> Column:
+    """The whole hour at or before a ``timestamp_ntz``, computed without any time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
 def hourly_readings(readings: DataFrame) -> DataFrame:
     """Readings, critical readings and top temperature per vehicle and hour."""
     critical = F.col("evento") == F.lit(CRITICAL)
     return (readings.filter(F.col("timestamp").isNotNull())
-            .groupBy("vehiculo", F.date_trunc("hour", "timestamp").alias("hora"))
+            .groupBy("vehiculo", hour_of(F.col("timestamp")).alias("hora"))
             .agg(F.count(F.lit(1)).alias("lecturas"),
                  F.count_if(critical).alias("criticas"),
                  F.max("temperatura").alias("temp_max")))

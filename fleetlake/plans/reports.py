@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fleetlake import contracts as C
 from fleetlake.functions.text import number_from_text, timestamp_from_text
 from fleetlake.operators import kpis, marts, quality
+from fleetlake.operators.dictionary import apply_dictionary_types
+from fleetlake.operators.forecast import forecast_demand
 from fleetlake.plans.inputs import curated, raw, reference_table
 
 CURATION_ORDER = ("catalogo", "clientes", "pedidos", "entregas", "sensores")
@@ -237,20 +239,6 @@ def _dictionary_types(spark: SparkSession, landing_dir: str, source_file: str) -
     return {r["campo"]: r["tipo"] for r in rows}
 
 
-def apply_dictionary_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Give columns their declared type: string stays, float -> double, datetime -> timestamp_ntz."""
-    out = []
-    for name, dtype in df.dtypes:
-        declared = types.get(name, "string")
-        c = F.col(name)
-        if declared == "float":
-            c = c.cast("double") if dtype != "string" else number_from_text(c)
-        elif declared == "datetime":
-            c = timestamp_from_text(c) if dtype == "string" else c.cast("timestamp_ntz")
-        out.append(c.alias(name))
-    return df.select(*out)
-
-
 def typed_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     types = _dictionary_types(spark, landing_dir, "pedidos.csv")
     return apply_dictionary_types(curated(spark, landing_dir, "pedidos"), types)
@@ -259,3 +247,9 @@ def typed_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
 def typed_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
     types = _dictionary_types(spark, landing_dir, "entregas.csv")
     return apply_dictionary_types(curated(spark, landing_dir, "entregas"), types)
+
+
+def demand_forecast(spark: SparkSession, landing_dir: str, horizon: int = 7,
+                    weeks: int = 8) -> DataFrame:
+    """Orders and value per zone forecast for the days after the latest order date."""
+    return forecast_demand(_features(spark, landing_dir), horizon=horizon, weeks=weeks)
