@@ -19,8 +19,9 @@ NUMBER_PATTERN = (
     r"|^[+-]?(NaN|Infinity)$"
 )
 
-# yyyy-MM-dd, optionally followed by a space or T and HH:mm:ss[.fraction].
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?$"
+# yyyy-MM-dd, optionally followed by a space or T and HH:mm:ss[.fraction] on a 24-hour clock.
+TIMESTAMP_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?)?$")
 
 # Text that starts with yyyy-MM-dd followed by nothing, a space or a T.
 DATE_PREFIX_PATTERN = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
