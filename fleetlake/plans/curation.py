@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from fleetlake import contracts as C
 from fleetlake.functions.audit import run_stamp
@@ -104,12 +105,16 @@ def _curate_job(spark: SparkSession, landing_dir: str, entity: str,
     return _silver_or_empty(spark, store, C.contract_for(entity))
 
 
+def with_timestamps(schema: StructType, *names: str) -> StructType:
+    """A new schema: ``schema`` followed by timestamp columns (the input is left untouched)."""
+    return StructType(list(schema.fields) + [StructField(n, TimestampType(), True) for n in names])
+
+
 def _silver_or_empty(spark: SparkSession, store: TableStore, contract: C.Contract) -> DataFrame:
     silver = store.read(SILVER, contract.entity)
     if silver is not None:
         return silver
-    schema = contract.schema.add("processed_at", "timestamp").add("fecha_carga", "timestamp")
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], with_timestamps(contract.schema, "processed_at", "fecha_carga"))
 
 
 def curate_products(spark: SparkSession, landing_dir: str, storage_root: str | None = None) -> DataFrame:
@@ -167,7 +172,7 @@ def quarantine_profile(spark: SparkSession, landing_dir: str,
     """Curate orders once, then profile the written quarantine: type, rows, non-NULL per column."""
     store = _store(spark, storage_root, "quarantine-profile")
     curate(spark, Landing(landing_dir), store, C.ORDERS)
-    schema = C.ORDERS_SCHEMA.add("processed_at", "timestamp").add("error_timestamp", "timestamp")
+    schema = with_timestamps(C.ORDERS_SCHEMA, "processed_at", "error_timestamp")
     path = store.quarantine_dir("pedidos")
     quarantine = spark.read.parquet(path) if path_exists(spark, path) else \
         spark.createDataFrame([], schema)

@@ -121,7 +121,7 @@ SENSORS_REJECTIONS_SQL = rejections_sql("sensores")
 
 
 def _report_rule(entity: str, i: int, kind: str, column: str) -> str:
-    base = "count(*)" if kind == "not_null" else f"count(*) - count({column})"
+    base = "count(*)" if kind == "not_null" else f"count({column})"
     unexpected = f"count(*) FILTER (WHERE r{i})"
     return f"""SELECT '{kind}' AS regla, '{column}' AS columna, count(*) AS element_count,
        count(*) - count({column}) AS missing_count, {unexpected} AS unexpected_count,
