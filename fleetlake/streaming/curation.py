@@ -61,13 +61,16 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB)
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, file_glob: str, contract: Contract,
+def landing_stream(spark: SparkSession, source_dir: str, contract: Contract,
+                   file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """New landing files matching ``file_glob`` as a stream with the entity's fixed schema."""
-    reader = spark.readStream.schema(contract.schema).option("pathGlobFilter", file_glob)
+    """New Parquet files in ``source_dir`` (names matching ``file_glob``) as a stream."""
+    reader = spark.readStream.schema(contract.schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(source_dir)
 
 
 def start_curation_streams(stream: DataFrame, contract: Contract, layout: StreamLayout,
@@ -97,11 +100,11 @@ def start_curation_streams(stream: DataFrame, contract: Contract, layout: Stream
     return quarantine_q, silver_q
 
 
-def run_curation_streams(spark: SparkSession, landing_dir: str, file_glob: str,
-                         contract: Contract, layout: StreamLayout,
+def run_curation_streams(spark: SparkSession, source_dir: str, contract: Contract,
+                         layout: StreamLayout, file_glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the landing files through both streams and return silver as written."""
-    stream = landing_stream(spark, landing_dir, file_glob, contract, max_files_per_trigger)
+    stream = landing_stream(spark, source_dir, contract, file_glob, max_files_per_trigger)
     for q in start_curation_streams(stream, contract, layout):
         q.awaitTermination()
     return spark.read.parquet(layout.silver)

@@ -13,18 +13,18 @@ from fleetlake.streaming.readings import run_hourly_stream
 def orders_stream_curation(spark: SparkSession, landing_dir: str,
                            storage_root: str | None = None) -> DataFrame:
     root = storage_root or new_run_dir(spark, "orders-stream")
-    return run_curation_streams(spark, landing_dir, "pedidos.parquet", ORDERS,
-                                StreamLayout(root, "pedidos"))
+    return run_curation_streams(spark, landing_dir, ORDERS, StreamLayout(root, "pedidos"),
+                                file_glob="pedidos.parquet")
 
 
 def sensors_stream_curation(spark: SparkSession, landing_dir: str,
                             storage_root: str | None = None) -> DataFrame:
     root = storage_root or new_run_dir(spark, "sensors-stream")
-    return run_curation_streams(spark, landing_dir, "sensores.parquet", READINGS,
-                                StreamLayout(root, "sensores"))
+    return run_curation_streams(spark, landing_dir, READINGS, StreamLayout(root, "sensores"),
+                                file_glob="sensores.parquet")
 
 
 def hourly_critical_readings(spark: SparkSession, landing_dir: str,
                              storage_root: str | None = None) -> DataFrame:
     root = storage_root or new_run_dir(spark, "hourly-readings")
-    return run_hourly_stream(spark, landing_dir, root)
+    return run_hourly_stream(spark, landing_dir, root, file_glob="sensores.parquet")

@@ -52,9 +52,10 @@ def current_hourly(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest.select("vehiculo", "hora", "_v.lecturas", "_v.criticas", "_v.temp_max")
 
 
-def run_hourly_stream(spark: SparkSession, landing_dir: str, root: str,
+def run_hourly_stream(spark: SparkSession, source_dir: str, root: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = landing_stream(spark, landing_dir, "sensores.parquet", READINGS, max_files_per_trigger)
+    """Drain new reading files through the hourly aggregation and return the current result."""
+    stream = landing_stream(spark, source_dir, READINGS, file_glob, max_files_per_trigger)
     q = start_hourly_stream(stream, f"{root}/hourly", f"{root}/_checkpoints/hourly")
     q.awaitTermination()
     return current_hourly(spark, f"{root}/hourly")
