@@ -215,6 +215,32 @@ def rules_from_suite(rule_table: DataFrame, suite: str) -> tuple[Rule, ...]:
         for r in rows)
 
 
+# Expectation types of a JSON rule suite and the rule kinds they become.
+EXPECTATION_KINDS = {
+    "expect_column_values_to_not_be_null": "not_null",
+    "expect_column_values_to_be_in_set": "in_set",
+    "expect_column_values_to_be_between": "between",
+}
+
+
+def rules_from_expectation_suite(suite: dict) -> tuple[Rule, ...]:
+    """Rules of a JSON suite: ``{"expectation_suite_name", "expectations": [...]}``.
+
+    Each expectation has an ``expectation_type`` and ``kwargs`` with ``column``
+    and, for sets, ``value_set`` or, for ranges, ``min_value``/``max_value``.
+    An unknown expectation type raises ``ValueError``.
+    """
+    rules = []
+    for i, exp in enumerate(suite.get("expectations", []), start=1):
+        kind = EXPECTATION_KINDS.get(exp.get("expectation_type"))
+        if kind is None:
+            raise ValueError(f"unsupported expectation {exp.get('expectation_type')!r}")
+        kw = exp.get("kwargs", {})
+        rules.append(Rule(kind, kw["column"], tuple(kw.get("value_set") or ()),
+                          kw.get("min_value"), kw.get("max_value"), i))
+    return tuple(rules)
+
+
 def contract_from_suite(rule_table: DataFrame, entity: str) -> Contract:
     """The contract of a curated entity with its rules taken from the stored suite.
 

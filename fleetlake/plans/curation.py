@@ -18,7 +18,7 @@ version folder, so a failed merge leaves the previous version readable.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,7 +44,7 @@ class CurationResult:
     rows_read: int
     rows_rejected: int
     rows_passing: int
-    report: list[dict] = field(default_factory=list)
+    report: DataFrame | None = None
     report_path: str | None = None
     silver_path: str | None = None
     silver_rows: int | None = None
@@ -61,13 +61,13 @@ def curate(spark: SparkSession, landing: Landing, store: TableStore, contract: C
     metrics_df = quality.contract_metrics(raw, contract)
     metrics = metrics_df.collect()[0]
     result = CurationResult(entity, run_time, metrics["n"], metrics["rejected"], metrics["passing"])
-    report_df = quality.report_from_metrics(
+    # The report is built from the one collected metrics row; it never blocks the load.
+    result.report = quality.report_from_metrics(
         spark.createDataFrame([metrics], metrics_df.schema), contract)
-    result.report = [r.asDict() for r in report_df.collect()]
 
     if result.rows_rejected > 0:
         result.report_path = store.report_dir(entity, run_stamp(run_time))
-        report_df.coalesce(1).write.mode("errorifexists").json(result.report_path)
+        result.report.coalesce(1).write.mode("errorifexists").json(result.report_path)
         rejected = quality.with_audit(quality.failed_rows(raw, contract),
                                       "processed_at", "error_timestamp", at=run_time)
         result.quarantine_rows = store.append_quarantine(rejected, entity)
