@@ -68,3 +68,54 @@ def test_feed_messages_equal_table_rows(spark, data_root):
     got = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in messages.collect())
     want = sorted(json.dumps(r.asDict(), sort_keys=True) for r in table.collect())
     assert got == want
+
+
+def test_hot_customer_is_split_across_tasks(spark):
+    """One customer holding most orders: the adaptive skew join splits its partition."""
+    from pyspark.sql import functions as F
+
+    from fleetlake.contracts import CUSTOMERS_SCHEMA
+    from fleetlake.operators.marts import operations_summary
+
+    n = 60000
+    orders = spark.range(n).select(
+        F.concat(F.lit("O"), F.col("id").cast("string")).alias("id_pedido"),
+        F.when(F.col("id") % 10 < 8, F.lit("HOT"))
+         .otherwise(F.concat(F.lit("C"), (F.col("id") % 500).cast("string"))).alias("id_cliente"),
+        F.lit("P1").alias("id_producto"), F.lit("2024-01-05").alias("fecha"),
+        (F.col("id") % 97).cast("double").alias("monto"), F.lit("ENTREGADO").alias("estado"))
+    customers = spark.createDataFrame(
+        [("HOT", "Cliente grande", "Norte", "Retail")] +
+        [(f"C{i}", f"Cliente {i}", "Sur", "Retail") for i in range(500)], CUSTOMERS_SCHEMA)
+    deliveries = orders.select("id_pedido", F.lit("D1").alias("conductor"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        summary = operations_summary(orders, customers, deliveries)
+        plan = _final_plan(summary)
+        assert "SortMergeJoin(skew=true)" in plan
+        assert summary.count() == n
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _final_plan(df) -> str:
+    """The adaptive plan as it ran: explain after an action on the same DataFrame."""
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
