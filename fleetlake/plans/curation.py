@@ -94,15 +94,15 @@ def curate_by_suite(spark: SparkSession, landing: Landing, store: TableStore, en
 
 # --- jobs ---------------------------------------------------------------------------------
 
-def _store(spark: SparkSession, storage_root: str | None, label: str) -> TableStore:
+def run_store(spark: SparkSession, storage_root: str | None, label: str) -> TableStore:
     return TableStore(spark, storage_root or new_run_dir(spark, label))
 
 
 def _curate_job(spark: SparkSession, landing_dir: str, entity: str,
                 storage_root: str | None) -> DataFrame:
-    store = _store(spark, storage_root, f"curate-{entity}")
+    store = run_store(spark, storage_root, f"curate-{entity}")
     curate(spark, Landing(landing_dir), store, C.contract_for(entity))
-    return _silver_or_empty(spark, store, C.contract_for(entity))
+    return silver_or_empty(spark, store, C.contract_for(entity))
 
 
 def with_timestamps(schema: StructType, *names: str) -> StructType:
@@ -110,7 +110,7 @@ def with_timestamps(schema: StructType, *names: str) -> StructType:
     return StructType(list(schema.fields) + [StructField(n, TimestampType(), True) for n in names])
 
 
-def _silver_or_empty(spark: SparkSession, store: TableStore, contract: C.Contract) -> DataFrame:
+def silver_or_empty(spark: SparkSession, store: TableStore, contract: C.Contract) -> DataFrame:
     silver = store.read(SILVER, contract.entity)
     if silver is not None:
         return silver
@@ -141,36 +141,36 @@ def curate_entity(spark: SparkSession, landing_dir: str, entity: str = "pedidos"
                   storage_root: str | None = None) -> DataFrame:
     """Curate one named entity by its stored rule suite and return its silver table."""
     contract = C.contract_for(entity)
-    store = _store(spark, storage_root, f"curate-entity-{entity}")
+    store = run_store(spark, storage_root, f"curate-entity-{entity}")
     rules = spark.read.parquet(f"{landing_dir.rstrip('/')}/reglas.parquet")
     curate_by_suite(spark, Landing(landing_dir), store, entity, rules)
-    return _silver_or_empty(spark, store, contract)
+    return silver_or_empty(spark, store, contract)
 
 
 def curate_orders_rerun(spark: SparkSession, landing_dir: str,
                         storage_root: str | None = None) -> DataFrame:
     """Curate the order file twice into one storage, as after a stop, and return silver."""
-    store = _store(spark, storage_root, "curate-orders-rerun")
+    store = run_store(spark, storage_root, "curate-orders-rerun")
     landing = Landing(landing_dir)
     curate(spark, landing, store, C.ORDERS)
     curate(spark, landing, store, C.ORDERS)
-    return _silver_or_empty(spark, store, C.ORDERS)
+    return silver_or_empty(spark, store, C.ORDERS)
 
 
 def upsert_order_updates(spark: SparkSession, landing_dir: str,
                          storage_root: str | None = None) -> DataFrame:
     """Load the order file, then merge the later order drop into the same silver table."""
-    store = _store(spark, storage_root, "upsert-orders")
+    store = run_store(spark, storage_root, "upsert-orders")
     landing = Landing(landing_dir)
     curate(spark, landing, store, C.ORDERS)
     curate(spark, landing, store, C.ORDERS, source_entity="pedidos_novedades")
-    return _silver_or_empty(spark, store, C.ORDERS)
+    return silver_or_empty(spark, store, C.ORDERS)
 
 
 def quarantine_profile(spark: SparkSession, landing_dir: str,
                        storage_root: str | None = None) -> DataFrame:
     """Curate orders once, then profile the written quarantine: type, rows, non-NULL per column."""
-    store = _store(spark, storage_root, "quarantine-profile")
+    store = run_store(spark, storage_root, "quarantine-profile")
     curate(spark, Landing(landing_dir), store, C.ORDERS)
     schema = with_timestamps(C.ORDERS_SCHEMA, "processed_at", "error_timestamp")
     path = store.quarantine_dir("pedidos")
@@ -195,6 +195,6 @@ def write_typed_catalog(spark: SparkSession, landing: Landing,
 
 def typed_catalog(spark: SparkSession, landing_dir: str, storage_root: str | None = None) -> DataFrame:
     """Typed, partitioned catalog read back from the written folder."""
-    store = _store(spark, storage_root, "typed-catalog")
+    store = run_store(spark, storage_root, "typed-catalog")
     path, _, _ = write_typed_catalog(spark, Landing(landing_dir), store)
     return spark.read.parquet(path).select("id_producto", "categoria", "precio", "tipo_entrega")

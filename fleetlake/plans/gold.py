@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import contracts as C
 from fleetlake.operators import marts
-from fleetlake.plans.curation import SILVER, _silver_or_empty, _store, curate
+from fleetlake.plans.curation import curate, run_store, silver_or_empty
+from fleetlake.plans.inputs import curated
 from fleetlake.sources.landing import Landing
 from fleetlake.sources.storage import TableStore
 
@@ -31,7 +32,7 @@ ORDER BY ingresos_totales DESC NULLS LAST, zona ASC NULLS LAST
 
 
 def _silver(spark: SparkSession, store: TableStore, entity: str) -> DataFrame:
-    return _silver_or_empty(spark, store, C.contract_for(entity))
+    return silver_or_empty(spark, store, C.contract_for(entity))
 
 
 def build_operations_summary(spark: SparkSession, store: TableStore) -> tuple[str, int]:
@@ -92,23 +93,24 @@ def full_refresh_run(spark: SparkSession, landing: Landing, store: TableStore,
 
 def full_refresh(spark: SparkSession, landing_dir: str, storage_root: str | None = None) -> DataFrame:
     """Full refresh into fresh storage; one row per written table with its row count."""
-    store = _store(spark, storage_root, "full-refresh")
+    store = run_store(spark, storage_root, "full-refresh")
     counts = full_refresh_run(spark, Landing(landing_dir), store)
     return spark.createDataFrame(counts, "tabla string, filas bigint")
 
 
 def registered_zone_kpis(spark: SparkSession, landing_dir: str,
                          storage_root: str | None = None, database: str = "gold_db") -> DataFrame:
-    """Curate, write the gold summary, register it in the catalog and ask the zone KPIs in SQL."""
-    store = _store(spark, storage_root, "registered-zone-kpis")
-    landing = Landing(landing_dir)
-    run_time = datetime.now(timezone.utc)
-    for entity in ("clientes", "pedidos", "entregas"):
-        curate(spark, landing, store, C.contract_for(entity), run_time)
-    path, _ = build_operations_summary(spark, store)
+    """Write the gold summary, register it in the catalog and ask the zone KPIs in SQL.
+
+    The summary is built from the curated rows of the landing tables in one
+    plan and written as the gold table; the indicators are then read through
+    the catalog by qualified table name.
+    """
+    store = run_store(spark, storage_root, "registered-zone-kpis")
+    summary = marts.operations_summary(curated(spark, landing_dir, "pedidos"),
+                                       curated(spark, landing_dir, "clientes"),
+                                       curated(spark, landing_dir, "entregas"))
+    path, _ = store.overwrite_checked(summary, GOLD, SUMMARY_TABLE)
     name = register_table(spark, database, SUMMARY_TABLE, path, f"{store.root}/{database}.db")
     return spark.sql(ZONE_KPIS_CATALOG_SQL.format(table=name))
 
-
-def silver_table(spark: SparkSession, store: TableStore, entity: str) -> DataFrame | None:
-    return store.read(SILVER, entity)
