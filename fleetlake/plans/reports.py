@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake import contracts as C
 from fleetlake.functions.text import number_from_text
-from fleetlake.operators import kpis, marts, quality
+from fleetlake.operators import kpis, marts, quality, telemetry
 from fleetlake.operators.dictionary import apply_dictionary_types
 from fleetlake.operators.forecast import forecast_demand
 from fleetlake.plans.inputs import curated, raw, reference_table
@@ -253,3 +253,13 @@ def demand_forecast(spark: SparkSession, landing_dir: str, horizon: int = 7,
                     weeks: int = 8) -> DataFrame:
     """Orders and value per zone forecast for the days after the latest order date."""
     return forecast_demand(_features(spark, landing_dir), horizon=horizon, weeks=weeks)
+
+
+def sensor_gaps(spark: SparkSession, landing_dir: str, min_hours: int = 24) -> DataFrame:
+    """Periods of at least ``min_hours`` hours in which a vehicle sent no curated reading."""
+    return telemetry.sensor_gaps(curated(spark, landing_dir, "sensores"), min_hours)
+
+
+def critical_temperature_runs(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Runs of consecutive hours with critical cargo temperature, per vehicle."""
+    return telemetry.critical_temperature_runs(curated(spark, landing_dir, "sensores"))
