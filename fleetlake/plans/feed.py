@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from fleetlake.session import new_run_dir
 from fleetlake.sources.extract import JdbcSource, read_columns
 from fleetlake.sources.inventory import landing_files
-from fleetlake.streaming.publish import MEDICINE_COLUMNS, MEDICINE_TOPIC, publish, replay, to_messages
+from fleetlake.streaming.publish import (
+    MEDICINE_COLUMNS,
+    MEDICINE_TOPIC,
+    publish,
+    replay,
+    sent_messages,
+    to_messages,
+)
 
 
 def _medicines(spark: SparkSession, landing_dir: str, source: str | JdbcSource | None) -> DataFrame:
@@ -30,9 +37,9 @@ def medicine_feed_replay(spark: SparkSession, landing_dir: str, storage_root: st
                          source: str | JdbcSource | None = None) -> DataFrame:
     """Replay the medicine table as a stream of batches of at most 500 rows; return the messages."""
     root = storage_root or new_run_dir(spark, "medicine-replay")
-    target = replay(spark, _medicines(spark, landing_dir, source), root, MEDICINE_TOPIC,
-                    batch_rows=500, pace_seconds=pace_seconds)
-    return spark.read.parquet(target)
+    run = replay(spark, _medicines(spark, landing_dir, source), root, MEDICINE_TOPIC,
+                 batch_rows=500, pace_seconds=pace_seconds)
+    return sent_messages(spark, run.target)
 
 
 LANDING_ENTITIES = ("catalogo", "clientes", "pedidos", "entregas", "sensores")

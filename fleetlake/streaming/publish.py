@@ -9,18 +9,22 @@ The paced replay stages the rows in files of at most ``batch_rows`` rows and
 streams them one file per micro-batch, so a batch never exceeds
 ``batch_rows``; with pacing on, batches start at least ``pause_seconds``
 apart.  Progress lives in the stream checkpoint, so a stopped replay resumes
-without resending or skipping rows, and the file sink commits each batch
-exactly once.
+without resending or skipping rows; file output is written once per batch id,
+so a batch that runs again after a failure is not written twice.
 """
 
 from __future__ import annotations
 
+import time
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.contracts import MEDICINES_SCHEMA
 from fleetlake.functions.audit import row_to_json
 from fleetlake.sources.storage import path_exists
+from fleetlake.streaming.batches import committed_batches, write_batch_once
 
 MEDICINE_COLUMNS = MEDICINES_SCHEMA.fieldNames()
 MEDICINE_TOPIC = "medicamentos"
@@ -51,29 +55,71 @@ def stage_rows(rows: DataFrame, staging_dir: str, batch_rows: int = 500) -> None
 
 def start_replay(spark: SparkSession, staging_dir: str, schema, topic: str, target: str,
                  checkpoint_dir: str, pace_seconds: int | None = None,
-                 sink_format: str = "parquet", sink_options: dict[str, str] | None = None):
-    """Stream the staged files, one file (at most one batch of rows) per micro-batch."""
+                 sink_format: str = "parquet", sink_options: dict[str, str] | None = None,
+                 send_log: list | None = None):
+    """Stream the staged files, one file (at most one batch of rows) per micro-batch.
+
+    Each micro-batch is sent by ``foreachBatch``: to the broker with the
+    Kafka sink, or to a write-once folder per batch id with a file format.
+    With pacing on, a batch is not sent before ``pace_seconds`` have passed
+    since the previous one started (the trigger's clock-aligned schedule
+    alone does not guarantee that).  ``send_log``, when given, receives the
+    (batch id, send time in seconds) of every batch sent.
+    """
     staged = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", 1)
               .parquet(staging_dir))
+    last_start = [0.0]
+
+    def _send(batch: DataFrame, batch_id: int) -> None:
+        if pace_seconds:
+            wait = last_start[0] + pace_seconds - time.monotonic()
+            if wait > 0:
+                time.sleep(wait)
+            last_start[0] = time.monotonic()
+        if send_log is not None:
+            send_log.append((batch_id, time.time()))
+        if sink_format == "kafka":
+            batch.write.format("kafka").options(**(sink_options or {})).save()
+        else:
+            write_batch_once(batch, target, batch_id)
+
     trigger = {"processingTime": f"{pace_seconds} seconds"} if pace_seconds else {"availableNow": True}
-    writer = (to_messages(staged, topic).writeStream
-              .option("checkpointLocation", checkpoint_dir)
-              .options(**(sink_options or {}))
-              .trigger(**trigger))
-    if sink_format == "kafka":
-        return writer.format("kafka").start()
-    return writer.format(sink_format).outputMode("append").start(target)
+    return (to_messages(staged, topic).writeStream
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(_send)
+            .trigger(**trigger)
+            .start())
+
+
+def sent_messages(spark: SparkSession, target: str) -> DataFrame:
+    """Every message a replay wrote to files, each committed batch once."""
+    batches = committed_batches(spark, target)
+    if not batches:
+        return spark.createDataFrame([], "topic string, value string")
+    return spark.read.parquet(*[path for _, path in batches])
+
+
+@dataclass(frozen=True)
+class ReplayRun:
+    target: str
+    batch_rows: list[int]
+    sent_at: list[float]
 
 
 def replay(spark: SparkSession, rows: DataFrame, root: str, topic: str,
            batch_rows: int = 500, pace_seconds: int | None = None,
-           sink_format: str = "parquet", sink_options: dict[str, str] | None = None) -> str:
-    """Stage and stream ``rows`` to the topic until every staged row is sent; return the target."""
+           sink_format: str = "parquet", sink_options: dict[str, str] | None = None) -> ReplayRun:
+    """Stage and stream ``rows`` to the topic until every staged row is sent.
+
+    Returns the message folder and, for the batches of this run, their row
+    counts (from the stream's progress reports) and send times.
+    """
     staging, target = f"{root}/staging", f"{root}/messages"
     stage_rows(rows, staging, batch_rows)
+    sends: list = []
     q = start_replay(spark, staging, rows.schema, topic, target, f"{root}/_checkpoints/replay",
-                     pace_seconds, sink_format, sink_options)
+                     pace_seconds, sink_format, sink_options, sends)
     if pace_seconds:
         q.processAllAvailable()
         q.stop()
@@ -81,4 +127,5 @@ def replay(spark: SparkSession, rows: DataFrame, root: str, topic: str,
         q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return target
+    progress = [p for p in q.recentProgress if p.numInputRows > 0]
+    return ReplayRun(target, [p.numInputRows for p in progress], [t for _, t in sorted(sends)])

@@ -104,3 +104,20 @@ def test_unknown_entity_fails_before_reading(spark, tmp_path):
     with pytest.raises(ValueError, match="catalogo, clientes, pedidos, entregas, sensores"):
         curation.curate_entity(spark, str(tmp_path / "missing"), "Pedidos", str(tmp_path / "lake"))
     assert not os.path.exists(tmp_path / "lake")
+
+
+def test_repeating_the_later_load_changes_nothing(spark, tmp_path):
+    land = tmp_path / "landing"
+    _landing(spark, land, "pedidos", [ORDER, ("O2",) + ORDER[1:]], C.ORDERS_SCHEMA)
+    update = [("O1", "CL1", "P1", "2024-01-06", 11.0, "ENTREGADO"),
+              ("O1", "CL1", "P1", "2024-01-06", 12.0, "ENTREGADO"),
+              ("O3", "CL3", "P1", "2024-01-06", 1.0, "CREADO")]
+    _landing(spark, land, "pedidos_novedades", update, C.ORDERS_SCHEMA)
+    store = TableStore(spark, str(tmp_path / "lake"))
+    curate(spark, Landing(str(land)), store, C.ORDERS)
+    curate(spark, Landing(str(land)), store, C.ORDERS, source_entity="pedidos_novedades")
+    once = _rows(store.read("silver", "pedidos").select(*C.ORDERS.columns))
+    curate(spark, Landing(str(land)), store, C.ORDERS, source_entity="pedidos_novedades")
+    twice = _rows(store.read("silver", "pedidos").select(*C.ORDERS.columns))
+    assert once == twice
+    assert [r[0] for r in once] == ["O1", "O2", "O3"]
