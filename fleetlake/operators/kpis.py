@@ -8,11 +8,13 @@ bounded top-k instead of a full sort.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.contracts import CRITICAL, DELIVERED
-from fleetlake.functions.text import date_from_text, weekend_flag
+from fleetlake.functions.text import date_from_text, timestamp_from_text, weekend_flag
 
 
 def _delivered() -> Column:
@@ -148,3 +150,25 @@ def hourly_readings(readings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lecturas"),
                  F.count_if(critical).alias("criticas"),
                  F.max("temperatura").alias("temp_max")))
+
+
+def stale_deliveries(deliveries: DataFrame, as_of: datetime, min_hours: int = 24) -> DataFrame:
+    """Deliveries still without an actual hand-over time ``min_hours`` or more after their plan.
+
+    A delivery is pending when its actual time is missing or unreadable and
+    its planned time reads as a timestamp at least ``min_hours`` hours
+    before ``as_of``.  One row per (zona, conductor): pending deliveries, the
+    oldest planned time and how many whole hours it lies before ``as_of``.
+    """
+    # as text cast to timestamp_ntz: a datetime literal would pick up a time zone
+    ref = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    planned = timestamp_from_text("hora_programada")
+    pending = (deliveries
+               .withColumn("_plan", planned)
+               .filter(timestamp_from_text("hora_real").isNull() & F.col("_plan").isNotNull())
+               .filter(F.col("_plan") <= ref - F.make_dt_interval(hours=F.lit(min_hours))))
+    return (pending.groupBy("zona", "conductor")
+            .agg(F.count(F.lit(1)).alias("pendientes"),
+                 F.min("_plan").alias("programada_mas_antigua"))
+            .withColumn("horas_retraso_max",
+                        F.timestamp_diff("HOUR", F.col("programada_mas_antigua"), ref)))

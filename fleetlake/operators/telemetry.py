@@ -68,3 +68,29 @@ def critical_temperature_runs(readings: DataFrame) -> DataFrame:
                  F.sum("criticas").alias("lecturas_criticas"),
                  F.max("temp_max").alias("temp_max"))
             .drop("_run"))
+
+
+# Sentinel the sensors send instead of a temperature reading.
+TEMPERATURE_SENTINEL = -99.9
+# Position the sensors send when they have no fix.
+NO_FIX_LATITUDE, NO_FIX_LONGITUDE = 0.0, 0.0
+
+
+def reading_anomalies(readings: DataFrame) -> DataFrame:
+    """Per vehicle and day: readings and how many carry each kind of suspect value.
+
+    sin_posicion: latitude or longitude missing; posicion_cero: exactly (0, 0);
+    fuera_de_rango: latitude outside [-90, 90] or longitude outside
+    [-180, 180] (999 included); temperatura_faltante: NULL temperature;
+    temperatura_centinela: the -99.9 sentinel.  Readings without vehicle or
+    time are left out.
+    """
+    lat, lon, temp = F.col("latitud"), F.col("longitud"), F.col("temperatura")
+    return (readings.filter(F.col("vehiculo").isNotNull() & F.col("timestamp").isNotNull())
+            .groupBy("vehiculo", F.to_date("timestamp").alias("dia"))
+            .agg(F.count(F.lit(1)).alias("lecturas"),
+                 F.count_if(lat.isNull() | lon.isNull()).alias("sin_posicion"),
+                 F.count_if((lat == NO_FIX_LATITUDE) & (lon == NO_FIX_LONGITUDE)).alias("posicion_cero"),
+                 F.count_if((F.abs(lat) > 90) | (F.abs(lon) > 180)).alias("fuera_de_rango"),
+                 F.count_if(temp.isNull()).alias("temperatura_faltante"),
+                 F.count_if(temp == TEMPERATURE_SENTINEL).alias("temperatura_centinela")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import contracts as C
-from fleetlake.functions.text import number_from_text
+from fleetlake.functions.text import number_from_text, timestamp_from_text
 from fleetlake.operators import kpis, marts, quality, telemetry
 from fleetlake.operators.dictionary import apply_dictionary_types
 from fleetlake.operators.forecast import forecast_demand
@@ -263,3 +263,23 @@ def sensor_gaps(spark: SparkSession, landing_dir: str, min_hours: int = 24) -> D
 def critical_temperature_runs(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Runs of consecutive hours with critical cargo temperature, per vehicle."""
     return telemetry.critical_temperature_runs(curated(spark, landing_dir, "sensores"))
+
+
+def reading_anomalies(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Suspect positions and temperatures per vehicle and day, over curated readings."""
+    return telemetry.reading_anomalies(curated(spark, landing_dir, "sensores"))
+
+
+def stale_deliveries(spark: SparkSession, landing_dir: str, min_hours: int = 24) -> DataFrame:
+    """Curated deliveries still open ``min_hours`` after their planned time, per zone and driver.
+
+    The reference time is the latest readable planned time among the curated
+    deliveries (one scalar aggregate).
+    """
+    deliveries = curated(spark, landing_dir, "entregas")
+    as_of = deliveries.agg(F.max(timestamp_from_text("hora_programada"))).first()[0]
+    if as_of is None:
+        return spark.createDataFrame(
+            [], "zona string, conductor string, pendientes bigint, "
+                "programada_mas_antigua timestamp_ntz, horas_retraso_max bigint")
+    return kpis.stale_deliveries(deliveries, as_of, min_hours)
