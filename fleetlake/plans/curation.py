@@ -8,7 +8,7 @@ One curation run of an entity:
 3. when some row is rejected: the report is saved as JSON under a run-stamped
    folder and the rejected rows, repeats kept, are appended to the quarantine
    with ``processed_at`` and ``error_timestamp``;
-4. when some row passes: the distinct valid rows, stamped with ``processed_at``
+4. at the same time, when some row passes: the distinct valid rows, stamped with ``processed_at``
    and ``fecha_carga``, become the first silver version, or are merged by key
    into the newest version (whole-row replace, insert, never delete).
 
@@ -18,6 +18,7 @@ version folder, so a failed merge leaves the previous version readable.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -65,19 +66,26 @@ def curate(spark: SparkSession, landing: Landing, store: TableStore, contract: C
     result.report = quality.report_from_metrics(
         spark.createDataFrame([metrics], metrics_df.schema), contract)
 
-    if result.rows_rejected > 0:
+    def write_rejects() -> None:
         result.report_path = store.report_dir(entity, run_stamp(run_time))
         result.report.coalesce(1).write.mode("errorifexists").json(result.report_path)
         rejected = quality.with_audit(quality.failed_rows(raw, contract),
                                       "processed_at", "error_timestamp", at=run_time)
         result.quarantine_rows = store.append_quarantine(rejected, entity)
 
-    if result.rows_passing > 0:
+    def write_silver() -> None:
         batch = quality.with_audit(quality.valid_rows(raw, contract),
                                    "processed_at", "fecha_carga", at=run_time)
         target = store.read(SILVER, entity)
         silver = batch if target is None else keyed_upsert(target, batch, list(contract.key))
         result.silver_path, result.silver_rows = store.write_version(silver, SILVER, entity)
+
+    # The two sides only read the landing input, so they run as concurrent Spark jobs.
+    steps = ([write_rejects] if result.rows_rejected > 0 else []) + \
+        ([write_silver] if result.rows_passing > 0 else [])
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            done.result()
     return result
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,8 +86,11 @@ def full_refresh_run(spark: SparkSession, landing: Landing, store: TableStore,
             silver_counts.append((f"silver_{entity}", result.silver_rows))
         if result.quarantine_rows:
             quarantine_counts.append((f"quarantine_{entity}", result.quarantine_rows))
-    _, summary_rows = build_operations_summary(spark, store)
-    _, demand_rows = build_demand_features(spark, store)
+    # Both gold tables only read silver, so they are built as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        summary = pool.submit(build_operations_summary, spark, store)
+        demand = pool.submit(build_demand_features, spark, store)
+        (_, summary_rows), (_, demand_rows) = summary.result(), demand.result()
     return silver_counts + quarantine_counts + [
         (f"gold_{SUMMARY_TABLE}", summary_rows), (f"gold_{DEMAND_TABLE}", demand_rows)]
 
