@@ -51,11 +51,16 @@ def _calendar(zones: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 def forecast_demand(features: DataFrame, horizon: int = 7, weeks: int = 8,
                     cutoff: dt.date | None = None) -> DataFrame:
     """Forecast orders and value per zone for the ``horizon`` days after ``cutoff``."""
-    daily = daily_orders(features)
+    return forecast_from_daily(daily_orders(features), horizon, weeks, cutoff)
+
+
+def forecast_from_daily(daily: DataFrame, horizon: int = 7, weeks: int = 8,
+                        cutoff: dt.date | None = None) -> DataFrame:
+    """Forecast from a (zona, dia, pedidos, monto) daily series; see :func:`forecast_demand`."""
     if cutoff is None:
         cutoff = daily.agg(F.max("dia")).first()[0]
     if cutoff is None:
-        return features.sparkSession.createDataFrame(
+        return daily.sparkSession.createDataFrame(
             [], "zona string, dia date, pedidos_previstos double, monto_previsto double, "
                 "semanas_base int")
     start = cutoff - dt.timedelta(days=7 * weeks - 1)

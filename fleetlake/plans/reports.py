@@ -15,8 +15,9 @@ from fleetlake import contracts as C
 from fleetlake.functions.text import number_from_text, timestamp_from_text
 from fleetlake.operators import kpis, marts, quality, telemetry
 from fleetlake.operators.dictionary import apply_dictionary_types
-from fleetlake.operators.forecast import forecast_demand
+from fleetlake.operators.forecast import daily_orders, forecast_from_daily
 from fleetlake.plans.inputs import curated, raw, reference_table
+from fleetlake.session import shared_dir
 
 CURATION_ORDER = ("catalogo", "clientes", "pedidos", "entregas", "sensores")
 
@@ -251,8 +252,16 @@ def typed_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, landing_dir: str, horizon: int = 7,
                     weeks: int = 8) -> DataFrame:
-    """Orders and value per zone forecast for the days after the latest order date."""
-    return forecast_demand(_features(spark, landing_dir), horizon=horizon, weeks=weeks)
+    """Orders and value per zone forecast for the days after the latest order date.
+
+    The daily series (zones x days, independent of the order volume) is
+    checkpointed to the session's shared checkpoint folder, so finding the
+    latest date and fitting the profile do not run the curation and joins
+    twice.
+    """
+    shared_dir(spark)
+    daily = daily_orders(_features(spark, landing_dir)).checkpoint(eager=True)
+    return forecast_from_daily(daily, horizon=horizon, weeks=weeks)
 
 
 def sensor_gaps(spark: SparkSession, landing_dir: str, min_hours: int = 24) -> DataFrame:

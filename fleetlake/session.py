@@ -38,14 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this setting points at shared storage, so job outputs and
     lineage cuts written below it survive the loss of any executor.  Only
     when it is unset (a local test session) is a private folder created and
-    registered as the checkpoint directory.
+    registered as the checkpoint directory.  Either way the folder is also
+    the target of ``DataFrame.checkpoint()`` afterwards.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="fleetlake-")
-        spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
