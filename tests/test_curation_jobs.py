@@ -84,3 +84,12 @@ def test_drop_null_products(spark, data_root):
     raw = spark.read.parquet(f"{landing_dir}/catalogo.parquet")
     assert got.count() == raw.filter("id_producto IS NOT NULL").count()
     assert got.select("processed_at").distinct().count() == 1
+
+
+@pytest.mark.parametrize("entity,job", [(e, jobs[0]) for e, jobs in SILVER_JOBS.items()])
+def test_curate_entity_by_stored_suite_equals_entity_job(spark, data_root, entity, job):
+    landing_dir = landing(data_root, "odd")
+    columns = C.contract_for(entity).columns
+    by_suite = curation.curate_entity(spark, landing_dir, entity).select(*columns)
+    direct = job(spark, landing_dir).select(*columns)
+    assert by_suite.exceptAll(direct).count() == 0 and direct.exceptAll(by_suite).count() == 0
