@@ -105,6 +105,12 @@ def run_curation_streams(spark: SparkSession, source_dir: str, contract: Contrac
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the landing files through both streams and return silver as written."""
     stream = landing_stream(spark, source_dir, contract, file_glob, max_files_per_trigger)
-    for q in start_curation_streams(stream, contract, layout):
-        q.awaitTermination()
+    queries = start_curation_streams(stream, contract, layout)
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
     return spark.read.parquet(layout.silver)
