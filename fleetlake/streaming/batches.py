@@ -27,13 +27,14 @@ def _committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     return None
 
 
-def write_batch_once(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one micro-batch output unless an earlier attempt already committed it."""
+def write_batch_once(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch output (in file format ``fmt``) unless an earlier attempt
+    already committed it."""
     spark = df.sparkSession
     batch_dir = _batch_dir(base, batch_id)
     if _committed_attempt(spark, batch_dir) is not None:
         return
-    df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").format(fmt).save(f"{batch_dir}/attempt={uuid.uuid4().hex}")
 
 
 def committed_batches(spark: SparkSession, base: str) -> list[tuple[int, str]]:

@@ -82,7 +82,7 @@ def start_replay(spark: SparkSession, staging_dir: str, schema, topic: str, targ
         if sink_format == "kafka":
             batch.write.format("kafka").options(**(sink_options or {})).save()
         else:
-            write_batch_once(batch, target, batch_id)
+            write_batch_once(batch, target, batch_id, sink_format)
 
     trigger = {"processingTime": f"{pace_seconds} seconds"} if pace_seconds else {"availableNow": True}
     return (to_messages(staged, topic).writeStream
@@ -92,12 +92,13 @@ def start_replay(spark: SparkSession, staging_dir: str, schema, topic: str, targ
             .start())
 
 
-def sent_messages(spark: SparkSession, target: str) -> DataFrame:
+def sent_messages(spark: SparkSession, target: str, sink_format: str = "parquet") -> DataFrame:
     """Every message a replay wrote to files, each committed batch once."""
     batches = committed_batches(spark, target)
     if not batches:
         return spark.createDataFrame([], "topic string, value string")
-    return spark.read.parquet(*[path for _, path in batches])
+    return (spark.read.format(sink_format).schema("topic string, value string")
+            .load([path for _, path in batches]))
 
 
 @dataclass(frozen=True)

@@ -121,3 +121,9 @@ def test_repeating_the_later_load_changes_nothing(spark, tmp_path):
     twice = _rows(store.read("silver", "pedidos").select(*C.ORDERS.columns))
     assert once == twice
     assert [r[0] for r in once] == ["O1", "O2", "O3"]
+
+
+def test_missing_landing_file_fails_and_writes_nothing(spark, tmp_path):
+    with pytest.raises(Exception):
+        curation.curate_orders(spark, str(tmp_path / "empty"), str(tmp_path / "lake"))
+    assert not os.path.exists(tmp_path / "lake" / "silver")
