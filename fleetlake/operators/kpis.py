@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.contracts import CRITICAL, DELIVERED
+from fleetlake.functions.clock import whole_units_between
 from fleetlake.functions.text import date_from_text, timestamp_from_text, weekend_flag
 
 
@@ -81,7 +82,7 @@ def driver_on_time(delivered: DataFrame) -> DataFrame:
 
 def driver_delay(delivered: DataFrame) -> DataFrame:
     """Mean signed delay in whole minutes (truncated toward zero) per driver."""
-    minutes = F.timestamp_diff("MINUTE", F.col("programada"), F.col("real"))
+    minutes = whole_units_between(F.col("programada"), F.col("real"), 60)
     return (delivered.groupBy("conductor")
             .agg(F.avg(minutes.cast("double")).alias("promedio_retraso_min")))
 
@@ -171,4 +172,4 @@ def stale_deliveries(deliveries: DataFrame, as_of: datetime, min_hours: int = 24
             .agg(F.count(F.lit(1)).alias("pendientes"),
                  F.min("_plan").alias("programada_mas_antigua"))
             .withColumn("horas_retraso_max",
-                        F.timestamp_diff("HOUR", F.col("programada_mas_antigua"), ref)))
+                        whole_units_between(F.col("programada_mas_antigua"), ref, 3600)))

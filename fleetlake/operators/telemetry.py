@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.contracts import CRITICAL
+from fleetlake.functions.clock import elapsed_seconds
 from fleetlake.operators.kpis import hour_of
 
 EPOCH = "1970-01-01"
@@ -94,3 +95,54 @@ def reading_anomalies(readings: DataFrame) -> DataFrame:
                  F.count_if((F.abs(lat) > 90) | (F.abs(lon) > 180)).alias("fuera_de_rango"),
                  F.count_if(temp.isNull()).alias("temperatura_faltante"),
                  F.count_if(temp == TEMPERATURE_SENTINEL).alias("temperatura_centinela")))
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def _distance_km(lat1, lon1, lat2, lon2):
+    """Great-circle (haversine) distance between two positions in degrees."""
+    dlat = F.radians(lat2 - lat1)
+    dlon = F.radians(lon2 - lon1)
+    a = F.pow(F.sin(dlat / 2), 2) + \
+        F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def position_jumps(readings: DataFrame, max_kmh: float = 150.0) -> DataFrame:
+    """Per vehicle and day: consecutive readings whose implied speed exceeds ``max_kmh``.
+
+    Only readings with a plausible position (both coordinates present, not
+    (0, 0), within [-90, 90] x [-180, 180]) take part.  Consecutive means
+    next in time for the same vehicle; a reading's predecessor may lie on the
+    previous day.  Pairs with the same time are skipped.  The window is
+    partitioned by vehicle and day, and the day's first reading gets its
+    predecessor from the previous day's last reading by a join, so no window
+    partition holds more than one vehicle-day of readings.
+    """
+    lat, lon = F.col("latitud"), F.col("longitud")
+    plausible = (readings
+                 .filter(F.col("vehiculo").isNotNull() & F.col("timestamp").isNotNull())
+                 .filter(lat.isNotNull() & lon.isNotNull())
+                 .filter(~((lat == NO_FIX_LATITUDE) & (lon == NO_FIX_LONGITUDE)))
+                 .filter((F.abs(lat) <= 90) & (F.abs(lon) <= 180))
+                 .select("vehiculo", "timestamp", "latitud", "longitud",
+                         F.to_date("timestamp").alias("dia")))
+    w = Window.partitionBy("vehiculo", "dia").orderBy("timestamp", "latitud", "longitud")
+    paired = (plausible
+              .withColumn("_prev", F.lag(F.struct("timestamp", "latitud", "longitud")).over(w)))
+    day_last = (plausible.groupBy("vehiculo", "dia")
+                .agg(F.max(F.struct("timestamp", "latitud", "longitud")).alias("_last"))
+                .select("vehiculo", F.date_add("dia", 1).alias("dia"), "_last"))
+    pairs = (paired.join(day_last, ["vehiculo", "dia"], "left")
+             .withColumn("_prev", F.coalesce("_prev", "_last"))
+             .filter(F.col("_prev").isNotNull()))
+    seconds = elapsed_seconds(F.col("_prev.timestamp"), F.col("timestamp"))
+    km = _distance_km(F.col("_prev.latitud"), F.col("_prev.longitud"), lat, lon)
+    kmh = km / (seconds.cast("double") / 3600)
+    return (pairs.filter(seconds > 0)
+            .withColumn("_kmh", kmh)
+            .groupBy("vehiculo", "dia")
+            .agg(F.count(F.lit(1)).alias("tramos"),
+                 F.count_if(F.col("_kmh") > max_kmh).alias("saltos"),
+                 F.max("_kmh").alias("velocidad_max_kmh")))

@@ -292,3 +292,8 @@ def stale_deliveries(spark: SparkSession, landing_dir: str, min_hours: int = 24)
             [], "zona string, conductor string, pendientes bigint, "
                 "programada_mas_antigua timestamp_ntz, horas_retraso_max bigint")
     return kpis.stale_deliveries(deliveries, as_of, min_hours)
+
+
+def position_jumps(spark: SparkSession, landing_dir: str, max_kmh: float = 150.0) -> DataFrame:
+    """Consecutive curated readings implying more than ``max_kmh``, per vehicle and day."""
+    return telemetry.position_jumps(curated(spark, landing_dir, "sensores"), max_kmh)

@@ -67,3 +67,18 @@ def test_zone_disagreements_treat_null_as_a_zone(spark):
                                   "zona_cliente string, zona_entrega string")
     got = {(r.zona_cliente, r.zona_entrega): r.pedidos for r in kpis.zone_disagreements(pairs).collect()}
     assert got == {("Norte", "Sur"): 1, (None, "Sur"): 1}
+
+
+def test_delay_is_wall_clock_in_any_session_zone(spark):
+    # a span across the 2024-03-10 clock change in New York: 120 wall-clock minutes
+    rows = [("D1", datetime(2024, 3, 10, 1, 30), datetime(2024, 3, 10, 3, 30)),
+            ("D1", datetime(2024, 3, 10, 3, 30), datetime(2024, 3, 10, 3, 29, 0, 500000))]
+    delivered = spark.createDataFrame(rows, "conductor string, programada timestamp_ntz, "
+                                            "real timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = kpis.driver_delay(delivered).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.promedio_retraso_min == (120 + 0) / 2

@@ -69,3 +69,52 @@ def test_against_brute_force(spark, data_root, folder):
     got_runs = {tuple(r) for r in reports.critical_temperature_runs(spark, landing_dir).collect()}
     assert got_gaps == gaps
     assert got_runs == runs
+
+
+def _haversine(lat1, lon1, lat2, lon2):
+    import math
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    a = (math.sin(math.radians(lat2 - lat1) / 2) ** 2
+         + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
+    return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(a)))
+
+
+def _brute_jumps(rows, max_kmh):
+    by_day = defaultdict(list)
+    for veh, ts, lat, lon, _, _ in rows:
+        if veh is None or ts is None or lat is None or lon is None:
+            continue
+        if (lat == 0.0 and lon == 0.0) or abs(lat) > 90 or abs(lon) > 180:
+            continue
+        by_day[(veh, ts.date())].append((ts, lat, lon))
+    out = {}
+    for (veh, day), points in by_day.items():
+        points.sort()
+        before = by_day.get((veh, day - timedelta(days=1)))
+        prev = max(before) if before else None
+        legs, jumps, top = 0, 0, None
+        for point in points:
+            if prev is not None:
+                secs = (point[0] - prev[0]).total_seconds()
+                if secs > 0:
+                    kmh = _haversine(prev[1], prev[2], point[1], point[2]) / (secs / 3600)
+                    legs += 1
+                    jumps += kmh > max_kmh
+                    top = kmh if top is None else max(top, kmh)
+            prev = point
+        if legs:
+            out[(veh, day)] = (legs, jumps, top)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_position_jumps_against_brute_force(spark, data_root, folder):
+    landing_dir = landing(data_root, folder)
+    valid = duck(landing_dir).execute(with_curated("SELECT * FROM valid_sensores")).fetchall()
+    want = _brute_jumps(valid, 150.0)
+    got = {(r.vehiculo, r.dia): (r.tramos, r.saltos, r.velocidad_max_kmh)
+           for r in reports.position_jumps(spark, landing_dir).collect()}
+    assert set(got) == set(want)
+    for key, (legs, jumps, top) in want.items():
+        assert got[key][:2] == (legs, jumps), key
+        assert abs(got[key][2] - top) <= 1e-6 * max(1.0, top), key
