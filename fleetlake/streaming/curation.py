@@ -63,14 +63,21 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 
 def landing_stream(spark: SparkSession, source_dir: str, contract: Contract,
                    file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files in ``source_dir`` (names matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(contract.schema)
+                   max_files_per_trigger: int | None = None,
+                   file_format: str = "parquet") -> DataFrame:
+    """New files in ``source_dir`` (names matching ``file_glob``) as a stream.
+
+    Files are Parquet or, with ``file_format="csv"``, headed CSV bound by
+    position to the entity's fixed schema.
+    """
+    reader = spark.readStream.schema(contract.schema).format(file_format)
+    if file_format == "csv":
+        reader = reader.option("header", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.load(source_dir)
 
 
 def start_curation_streams(stream: DataFrame, contract: Contract, layout: StreamLayout,
@@ -102,9 +109,11 @@ def start_curation_streams(stream: DataFrame, contract: Contract, layout: Stream
 
 def run_curation_streams(spark: SparkSession, source_dir: str, contract: Contract,
                          layout: StreamLayout, file_glob: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         file_format: str = "parquet") -> DataFrame:
     """Drain the landing files through both streams and return silver as written."""
-    stream = landing_stream(spark, source_dir, contract, file_glob, max_files_per_trigger)
+    stream = landing_stream(spark, source_dir, contract, file_glob, max_files_per_trigger,
+                            file_format)
     queries = start_curation_streams(stream, contract, layout)
     try:
         for q in queries:
