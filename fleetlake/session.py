@@ -21,6 +21,31 @@ RECOMMENDED_CONF = {
 }
 
 
+MIB = 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int, shuffle_partition_bytes: int = 256 * MIB,
+               scan_partition_bytes: int = 256 * MIB, max_partitions: int = 200_000) -> dict[str, str]:
+    """Partition sizing for a job that reads about ``input_bytes`` on ``total_cores`` cores.
+
+    Scan splits and shuffle partitions are sized so one task's slice stays a
+    few hundred MiB (it fits in executor memory and spills gracefully), with
+    at least two tasks per core; adaptive execution then coalesces small
+    partitions and splits skewed ones from real sizes.  Large streaming state
+    checkpoints only its changes (RocksDB changelog checkpointing).
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // shuffle_partition_bytes))
+    partitions = min(partitions, max_partitions)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(scan_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(shuffle_partition_bytes),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def build_session(app_name: str = "fleetlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings applied on top of ``conf``."""
