@@ -1,7 +1,9 @@
 """Read-only report jobs over the landing tables.
 
-Each function takes ``(spark, landing_dir)`` and returns a lazy DataFrame;
-curated rows are derived inside the same plan.
+Each function takes ``(spark, landing_dir)`` and returns a DataFrame whose
+plan derives the curated rows from the landing files.  Plans stay lazy, except
+that the forecast checkpoints its small daily series and the stale-delivery
+report first reads one reference time.
 """
 
 from __future__ import annotations
