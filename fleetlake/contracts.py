@@ -112,12 +112,6 @@ class Rule:
             return v.isNotNull() & ~v.between(F.lit(self.minimum), F.lit(self.maximum))
         return v.isNotNull() & (v <= F.lit(self.minimum))
 
-    def unexpected_base(self, schema: StructType) -> Column:
-        """Rows the report measures a rule against: all rows for not_null, else non-NULL values."""
-        if self.kind == "not_null":
-            return F.lit(True)
-        return F.col(self.column).isNotNull()
-
 
 @dataclass(frozen=True)
 class Contract:

@@ -30,17 +30,12 @@ class Landing:
 
     def read(self, spark: SparkSession, entity: str, schema: StructType | None = None) -> DataFrame:
         schema = schema or LANDING_SCHEMAS[entity]
-        reader = spark.read.schema(schema).options(**self.options)
         if self.format == "csv":
-            return reader.option("header", "true").csv(self.path(entity))
-        return reader.format(self.format).load(self.path(entity))
+            return read_csv(spark, self.path(entity), schema, **self.options)
+        return spark.read.schema(schema).options(**self.options).format(self.format) \
+            .load(self.path(entity))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read a headed CSV file or folder with a fixed schema (no inference)."""
     return spark.read.schema(schema).options(header="true", **options).csv(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain Parquet table (dictionary, rule suites, reference tables)."""
-    return spark.read.parquet(path)
