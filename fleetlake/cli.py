@@ -26,7 +26,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     **{name: getattr(curation, name) for name in (
         "curate_products", "curate_customers", "curate_orders", "curate_deliveries",
         "curate_sensors", "curate_entity", "curate_orders_rerun", "upsert_order_updates",
-        "typed_catalog", "quarantine_profile")},
+        "typed_catalog", "quarantine_profile", "quarantine_reasons")},
     **{name: getattr(gold, name) for name in ("full_refresh", "registered_zone_kpis")},
     **{name: getattr(feed, name) for name in (
         "medicine_feed", "medicine_feed_replay", "landing_inventory")},

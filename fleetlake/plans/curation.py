@@ -29,7 +29,7 @@ from fleetlake import contracts as C
 from fleetlake.functions.audit import run_stamp
 from fleetlake.operators import quality
 from fleetlake.operators.cleaning import typed_prices
-from fleetlake.operators.inspection import profile
+from fleetlake.operators.inspection import profile, rejection_reasons
 from fleetlake.operators.upsert import keyed_upsert
 from fleetlake.session import new_run_dir
 from fleetlake.sources.landing import Landing
@@ -206,3 +206,26 @@ def typed_catalog(spark: SparkSession, landing_dir: str, storage_root: str | Non
     store = run_store(spark, storage_root, "typed-catalog")
     path, _, _ = write_typed_catalog(spark, Landing(landing_dir), store)
     return spark.read.parquet(path).select("id_producto", "categoria", "precio", "tipo_entrega")
+
+
+def quarantine_reasons(spark: SparkSession, landing_dir: str, storage_root: str | None = None,
+                       entities: tuple[str, ...] = ("catalogo", "clientes", "pedidos", "entregas")
+                       ) -> DataFrame:
+    """Curate the entities once, then count quarantined rows per entity, run and broken rule."""
+    store = run_store(spark, storage_root, "quarantine-reasons")
+    landing = Landing(landing_dir)
+    run_time = datetime.now(timezone.utc)
+    parts = []
+    for entity in entities:
+        contract = C.contract_for(entity)
+        curate(spark, landing, store, contract, run_time)
+        path = store.quarantine_dir(entity)
+        if path_exists(spark, path):
+            parts.append(rejection_reasons(spark.read.parquet(path), contract))
+    if not parts:
+        return spark.createDataFrame(
+            [], "entidad string, corrida timestamp, regla string, filas bigint")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -7,7 +7,7 @@ from tests.conftest import landing
 
 
 def test_every_listed_job_is_a_landing_job():
-    assert len(cli.JOBS) >= 58
+    assert len(cli.JOBS) >= 59
     assert all(callable(job) for job in cli.JOBS.values())
 
 

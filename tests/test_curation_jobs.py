@@ -7,6 +7,7 @@ import pytest
 from fleetlake import contracts as C
 from fleetlake.plans import curation, reports
 from fleetlake.streaming import jobs as stream_jobs
+from fleetlake.plans.curated_sql import with_curated
 from tests.conftest import assert_same_rows, duck, landing
 
 SILVER_JOBS = {
@@ -22,7 +23,6 @@ CASES = [(e, job) for e, jobs in SILVER_JOBS.items() for job in jobs]
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("entity,job", CASES, ids=[f"{e}-{j.__name__}" for e, j in CASES])
 def test_silver_is_distinct_valid_rows(spark, data_root, folder, entity, job):
-    from fleetlake.plans.curated_sql import with_curated
     landing_dir = landing(data_root, folder)
     silver = job(spark, landing_dir)
     columns = C.contract_for(entity).columns
@@ -93,3 +93,19 @@ def test_curate_entity_by_stored_suite_equals_entity_job(spark, data_root, entit
     by_suite = curation.curate_entity(spark, landing_dir, entity).select(*columns)
     direct = job(spark, landing_dir).select(*columns)
     assert by_suite.exceptAll(direct).count() == 0 and direct.exceptAll(by_suite).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_reasons_match_rejections(spark, data_root, folder):
+    from collections import Counter
+    landing_dir = landing(data_root, folder)
+    got = curation.quarantine_reasons(spark, landing_dir)
+    assert got.select("corrida").distinct().count() == 1
+    counts = {(r.entidad, r.regla): r.filas for r in got.collect()}
+    con = duck(landing_dir)
+    want = Counter()
+    for entity in ("catalogo", "clientes", "pedidos", "entregas"):
+        for (rules,) in con.execute(with_curated(f"SELECT failed_rules FROM rejected_{entity}")).fetchall():
+            for rule in rules:
+                want[(entity, rule)] += 1
+    assert counts == dict(want)
