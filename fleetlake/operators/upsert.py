@@ -3,7 +3,10 @@
 Nothing is deleted.  When the batch holds several different rows for one key,
 exactly one of them is kept, chosen deterministically (the greatest row value)
 so that repeating the same merge gives the same table.  Rows whose key has a
-NULL part never match anything: they are inserted, and such target rows stay.
+NULL part cannot be matched by key: such target rows stay, and such batch rows
+are inserted unless an identical row (compared NULL-safely on
+``match_columns``, the input columns without audit stamps) is already there,
+so merging the same batch twice still equals merging it once.
 """
 
 from __future__ import annotations
@@ -26,18 +29,27 @@ def one_row_per_key(batch: DataFrame, key: list[str]) -> DataFrame:
     that holds a large share of the batch is reduced inside each task before
     the shuffle.
     """
-    values = [c for c in batch.columns if c not in key]
-    keyed = (batch.filter(_key_present(key))
-             .groupBy(*key)
-             .agg(F.max(F.struct(*values)).alias("_row"))
-             .select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
-             .select(*batch.columns))
+    keyed = _greatest_per_key(batch.filter(_key_present(key)), key)
     return keyed.unionByName(batch.filter(~_key_present(key)))
 
 
-def keyed_upsert(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+def _greatest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in key]
+    return (rows.groupBy(*key)
+            .agg(F.max(F.struct(*values)).alias("_row"))
+            .select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
+            .select(*rows.columns))
+
+
+def keyed_upsert(target: DataFrame, batch: DataFrame, key: list[str],
+                 match_columns: list[str] | None = None) -> DataFrame:
     """The target after merging ``batch`` by ``key`` (whole-row replace, insert, no delete)."""
-    incoming = one_row_per_key(batch, key)
-    replaced = incoming.filter(_key_present(key)).select(*key)
-    kept = target.join(replaced, on=key, how="left_anti")
-    return kept.select(*batch.columns).unionByName(incoming)
+    match_columns = match_columns or batch.columns
+    keyed = _greatest_per_key(batch.filter(_key_present(key)), key)
+    kept = target.join(keyed.select(*key), on=key, how="left_anti")
+    unkeyed = batch.filter(~_key_present(key))
+    seen = target.filter(~_key_present(key)).select(
+        *[F.col(c).alias(f"_t_{c}") for c in match_columns]).distinct()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in match_columns])
+    new_unkeyed = unkeyed.join(seen, same, "left_anti")
+    return kept.select(*batch.columns).unionByName(keyed).unionByName(new_unkeyed)

@@ -77,7 +77,8 @@ def curate(spark: SparkSession, landing: Landing, store: TableStore, contract: C
         batch = quality.with_audit(quality.valid_rows(raw, contract),
                                    "processed_at", "fecha_carga", at=run_time)
         target = store.read(SILVER, entity)
-        silver = batch if target is None else keyed_upsert(target, batch, list(contract.key))
+        silver = batch if target is None else \
+            keyed_upsert(target, batch, list(contract.key), contract.columns)
         result.silver_path, result.silver_rows = store.write_version(silver, SILVER, entity)
 
     # The two sides only read the landing input, so they run as concurrent Spark jobs.

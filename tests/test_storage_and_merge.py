@@ -127,3 +127,17 @@ def test_missing_landing_file_fails_and_writes_nothing(spark, tmp_path):
     with pytest.raises(Exception):
         curation.curate_orders(spark, str(tmp_path / "empty"), str(tmp_path / "lake"))
     assert not os.path.exists(tmp_path / "lake" / "silver")
+
+
+def test_rows_without_a_full_key_are_not_inserted_twice(spark, tmp_path):
+    from datetime import datetime
+    land = tmp_path / "landing"
+    rows = [(None, datetime(2024, 1, 1, 10), 4.0, -74.0, 5.0, "OK"),
+            ("V1", None, 4.0, -74.0, 6.0, "OK"),
+            ("V1", datetime(2024, 1, 1, 11), 4.0, -74.0, 7.0, "OK")]
+    _landing(spark, land, "sensores", rows, C.READINGS_SCHEMA)
+    store = TableStore(spark, str(tmp_path / "lake"))
+    for _ in range(3):
+        curate(spark, Landing(str(land)), store, C.READINGS)
+    silver = store.read("silver", "sensores").select(*C.READINGS.columns)
+    assert _rows(silver) == _rows(spark.createDataFrame(rows, C.READINGS_SCHEMA))
