@@ -216,13 +216,17 @@ def quarantine_reasons(spark: SparkSession, landing_dir: str, storage_root: str
     store = run_store(spark, storage_root, "quarantine-reasons")
     landing = Landing(landing_dir)
     run_time = datetime.now(timezone.utc)
-    parts = []
-    for entity in entities:
+
+    def reasons(entity: str) -> DataFrame | None:
         contract = C.contract_for(entity)
         curate(spark, landing, store, contract, run_time)
         path = store.quarantine_dir(entity)
-        if path_exists(spark, path):
-            parts.append(rejection_reasons(spark.read.parquet(path), contract))
+        return rejection_reasons(spark.read.parquet(path), contract) \
+            if path_exists(spark, path) else None
+
+    # The entities are independent, so their curations run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(entities) or 1) as pool:
+        parts = [p for p in pool.map(reasons, entities) if p is not None]
     if not parts:
         return spark.createDataFrame(
             [], "entidad string, corrida timestamp, regla string, filas bigint")
