@@ -20,7 +20,8 @@ def _batch_dir(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
 
-def _committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
+def committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
+    """The first ``attempt=`` folder below ``batch_dir`` that has a commit marker."""
     for child in sorted(list_children(spark, batch_dir)):
         if child.startswith("attempt=") and path_exists(spark, f"{batch_dir}/{child}/_SUCCESS"):
             return f"{batch_dir}/{child}"
@@ -32,7 +33,7 @@ def write_batch_once(df: DataFrame, base: str, batch_id: int, fmt: str = "parque
     already committed it."""
     spark = df.sparkSession
     batch_dir = _batch_dir(base, batch_id)
-    if _committed_attempt(spark, batch_dir) is not None:
+    if committed_attempt(spark, batch_dir) is not None:
         return
     df.write.mode("errorifexists").format(fmt).save(f"{batch_dir}/attempt={uuid.uuid4().hex}")
 
@@ -42,7 +43,21 @@ def committed_batches(spark: SparkSession, base: str) -> list[tuple[int, str]]:
     out = []
     for child in sorted(list_children(spark, base)):
         if child.startswith("batch="):
-            attempt = _committed_attempt(spark, f"{base.rstrip('/')}/{child}")
+            attempt = committed_attempt(spark, f"{base.rstrip('/')}/{child}")
             if attempt is not None:
                 out.append((int(child.split("=", 1)[1]), attempt))
     return out
+
+
+def write_once(df: DataFrame, folder: str, **options: str) -> str:
+    """Write ``df`` below ``folder`` once and return the committed attempt.
+
+    A later call finds the committed attempt and writes nothing; an attempt
+    that failed midway is left aside and a new one is written.
+    """
+    done = committed_attempt(df.sparkSession, folder)
+    if done is not None:
+        return done
+    path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").options(**options).parquet(path)
+    return path

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.contracts import MEDICINES_SCHEMA
 from fleetlake.functions.audit import row_to_json
-from fleetlake.sources.storage import path_exists
-from fleetlake.streaming.batches import committed_batches, write_batch_once
+from fleetlake.streaming.batches import committed_batches, write_batch_once, write_once
 
 MEDICINE_COLUMNS = MEDICINES_SCHEMA.fieldNames()
 MEDICINE_TOPIC = "medicamentos"
@@ -46,11 +45,14 @@ def publish(messages: DataFrame, target: str, sink_format: str = "parquet",
         writer.mode("append").save(target)
 
 
-def stage_rows(rows: DataFrame, staging_dir: str, batch_rows: int = 500) -> None:
-    """Write the rows once into files of at most ``batch_rows`` rows (skipped if already staged)."""
-    if path_exists(rows.sparkSession, f"{staging_dir}/_SUCCESS"):
-        return
-    rows.write.option("maxRecordsPerFile", batch_rows).mode("errorifexists").parquet(staging_dir)
+def stage_rows(rows: DataFrame, staging_dir: str, batch_rows: int = 500) -> str:
+    """Write the rows once into files of at most ``batch_rows`` rows; return the staged folder.
+
+    A replay that restarts finds the committed staging and streams the same
+    files, so its checkpoint stays valid; a staging that failed midway is
+    left aside and written again.
+    """
+    return write_once(rows, staging_dir, maxRecordsPerFile=str(batch_rows))
 
 
 def start_replay(spark: SparkSession, staging_dir: str, schema, topic: str, target: str,
@@ -116,8 +118,8 @@ def replay(spark: SparkSession, rows: DataFrame, root: str, topic: str,
     Returns the message folder and, for the batches of this run, their row
     counts (from the stream's progress reports) and send times.
     """
-    staging, target = f"{root}/staging", f"{root}/messages"
-    stage_rows(rows, staging, batch_rows)
+    target = f"{root}/messages"
+    staging = stage_rows(rows, f"{root}/staging", batch_rows)
     sends: list = []
     q = start_replay(spark, staging, rows.schema, topic, target, f"{root}/_checkpoints/replay",
                      pace_seconds, sink_format, sink_options, sends)
