@@ -13,7 +13,9 @@ One curation run of an entity:
    into the newest version (whole-row replace, insert, never delete).
 
 All audit columns of a run carry one run time.  Silver writes go to a new
-version folder, so a failed merge leaves the previous version readable.
+version folder, so a failed merge leaves the previous version readable.  Text
+(CSV) landing files are first staged once as Parquet in the run's storage, so
+the three passes over the input do not parse the text three times.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from fleetlake.operators.inspection import profile, rejection_reasons
 from fleetlake.operators.upsert import keyed_upsert
 from fleetlake.session import new_run_dir
 from fleetlake.sources.landing import Landing
-from fleetlake.sources.storage import TableStore, path_exists
+from fleetlake.sources.storage import TableStore, path_exists, write_once
 
 SILVER = "silver"
 
@@ -58,6 +60,11 @@ def curate(spark: SparkSession, landing: Landing, store: TableStore, contract: C
     run_time = run_time or datetime.now(timezone.utc)
     entity = contract.entity
     raw = landing.read(spark, source_entity or entity, contract.schema)
+    if landing.format != "parquet":
+        # Text landing files are parsed once into Parquet; the three passes below read that.
+        staged = write_once(raw, f"{store.root}/staging/{source_entity or entity}/"
+                                 f"{run_stamp(run_time)}")
+        raw = spark.read.schema(contract.schema).parquet(staged)
 
     metrics_df = quality.contract_metrics(raw, contract)
     metrics = metrics_df.collect()[0]

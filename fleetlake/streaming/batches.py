@@ -13,21 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.sources.storage import list_children, path_exists
+from fleetlake.sources.storage import committed_attempt, list_children
 
 
 def _batch_dir(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
 
-def committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
-    """The first ``attempt=`` folder below ``batch_dir`` that has a commit marker."""
-    for child in sorted(list_children(spark, batch_dir)):
-        if child.startswith("attempt=") and path_exists(spark, f"{batch_dir}/{child}/_SUCCESS"):
-            return f"{batch_dir}/{child}"
-    return None
-
-
 def write_batch_once(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch output (in file format ``fmt``) unless an earlier attempt
     already committed it."""
@@ -47,17 +39,3 @@ def committed_batches(spark: SparkSession, base: str) -> list[tuple[int, str]]:
             if attempt is not None:
                 out.append((int(child.split("=", 1)[1]), attempt))
     return out
-
-
-def write_once(df: DataFrame, folder: str, **options: str) -> str:
-    """Write ``df`` below ``folder`` once and return the committed attempt.
-
-    A later call finds the committed attempt and writes nothing; an attempt
-    that failed midway is left aside and a new one is written.
-    """
-    done = committed_attempt(df.sparkSession, folder)
-    if done is not None:
-        return done
-    path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").options(**options).parquet(path)
-    return path

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.contracts import MEDICINES_SCHEMA
 from fleetlake.functions.audit import row_to_json
-from fleetlake.streaming.batches import committed_batches, write_batch_once, write_once
+from fleetlake.sources.storage import write_once
+from fleetlake.streaming.batches import committed_batches, write_batch_once
 
 MEDICINE_COLUMNS = MEDICINES_SCHEMA.fieldNames()
 MEDICINE_TOPIC = "medicamentos"

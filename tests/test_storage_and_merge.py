@@ -141,3 +141,22 @@ def test_rows_without_a_full_key_are_not_inserted_twice(spark, tmp_path):
         curate(spark, Landing(str(land)), store, C.READINGS)
     silver = store.read("silver", "sensores").select(*C.READINGS.columns)
     assert _rows(silver) == _rows(spark.createDataFrame(rows, C.READINGS_SCHEMA))
+
+
+def test_csv_landing_is_parsed_once_and_curated_the_same(spark, tmp_path):
+    folder = tmp_path / "landing" / "pedidos"
+    folder.mkdir(parents=True)
+    # made-up order file as it would land in text form
+    (folder / "pedidos.csv").write_text(
+        "id_pedido,id_cliente,id_producto,fecha,monto,estado\n"
+        "O1,CL1,P1,2024-01-05,10.0,CREADO\n"
+        "O1,CL1,P1,2024-01-05,10.0,CREADO\n"
+        "O2,,P1,2024-01-05,5.0,CREADO\n"
+        "O3,CL2,P2,2024-01-06,abc,ENTREGADO\n", encoding="utf-8")
+    landing = Landing(str(tmp_path / "landing"), format="csv", layout="{root}/{entity}/{entity}.csv")
+    store = TableStore(spark, str(tmp_path / "lake"))
+    result = curate(spark, landing, store, C.ORDERS)
+    assert (result.rows_read, result.rows_rejected, result.silver_rows) == (4, 1, 2)
+    assert os.path.isdir(tmp_path / "lake" / "staging" / "pedidos")
+    silver = {r.id_pedido: r.monto for r in store.read("silver", "pedidos").collect()}
+    assert silver == {"O1": 10.0, "O3": None}
