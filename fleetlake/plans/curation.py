@@ -20,6 +20,7 @@ the three passes over the input do not parse the text three times.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -39,6 +40,8 @@ from fleetlake.sources.storage import TableStore, path_exists, write_once
 
 SILVER = "silver"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class CurationResult:
@@ -94,6 +97,9 @@ def curate(spark: SparkSession, landing: Landing, store: TableStore, contract: C
     with ThreadPoolExecutor(max_workers=2) as pool:
         for done in [pool.submit(step) for step in steps]:
             done.result()
+    log.info("curated %s: %d read, %d rejected, %d passing; silver %s (%s rows); report %s",
+             entity, result.rows_read, result.rows_rejected, result.rows_passing,
+             result.silver_path, result.silver_rows, result.report_path)
     return result
 
 
@@ -206,7 +212,10 @@ def write_typed_catalog(spark: SparkSession, landing: Landing,
     obs = Observation("typed_catalog")
     typed = typed_prices(landing.read(spark, "catalogo"), obs)
     path, kept = store.write_version(typed, "typed", "catalogo", partition_by=["tipo_entrega"])
-    return path, kept, int(obs.get["dropped"])
+    dropped = int(obs.get["dropped"])
+    log.info("typed catalog %s: %d rows kept, %d dropped for a price that is no number",
+             path, kept, dropped)
+    return path, kept, dropped
 
 
 def typed_catalog(spark: SparkSession, landing_dir: str, storage_root: str | None = None) -> DataFrame:

@@ -160,3 +160,14 @@ def test_csv_landing_is_parsed_once_and_curated_the_same(spark, tmp_path):
     assert os.path.isdir(tmp_path / "lake" / "staging" / "pedidos")
     silver = {r.id_pedido: r.monto for r in store.read("silver", "pedidos").collect()}
     assert silver == {"O1": 10.0, "O3": None}
+
+
+def test_typed_catalog_reports_dropped_rows(spark, data_root, tmp_path, caplog):
+    import logging
+    from fleetlake.plans.curation import write_typed_catalog
+    landing = Landing(f"{data_root}/odd")
+    raw = landing.read(spark, "catalogo")
+    with caplog.at_level(logging.INFO, logger="fleetlake.plans.curation"):
+        _, kept, dropped = write_typed_catalog(spark, landing, TableStore(spark, str(tmp_path)))
+    assert kept + dropped == raw.count()
+    assert f"{dropped} dropped" in caplog.text
