@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable
 
@@ -72,11 +73,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", help="output format (default parquet)")
     run.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    run.add_argument("--log-level", default="INFO", help="level of the job's run summaries")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
+    logging.basicConfig(level=args.log_level.upper(),
+                        format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"fleetlake-{args.job}").getOrCreate()
     result = run_job(spark, args.job, args.landing, args.storage)
     if args.output:
