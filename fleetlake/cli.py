@@ -45,7 +45,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "split_counts", "conflicting_keys", "orphan_keys", "unparseable_prices",
         "drop_null_products", "catalog_fixed_split", "quarantine_preview", "typed_orders",
         "typed_deliveries", "demand_forecast", "sensor_gaps", "critical_temperature_runs",
-        "reading_anomalies", "stale_deliveries", "position_jumps")},
+        "reading_anomalies", "stale_deliveries", "position_jumps",
+        "delivery_punctuality_by_zone")},
 }
 
 

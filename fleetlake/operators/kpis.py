@@ -64,17 +64,39 @@ def top_drivers(summary: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
+def _on_time() -> Column:
+    return F.col("real").isNotNull() & F.col("programada").isNotNull() & \
+        (F.col("real") <= F.col("programada"))
+
+
+def delivery_punctuality_by_zone(delivered: DataFrame) -> DataFrame:
+    """On-time share and mean signed delay per delivery zone and planned ISO weekday.
+
+    dia_semana is 1 (Monday) to 7 (Sunday) of the planned time, NULL when it
+    is missing; pct_a_tiempo counts missing times as late and is rounded to 2
+    decimals; promedio_retraso_min averages whole minutes over rows with both
+    times.
+    """
+    iso_weekday = (F.dayofweek(F.to_date("programada")) + 5) % 7 + 1
+    minutes = whole_units_between(F.col("programada"), F.col("real"), 60)
+    return (delivered.groupBy("zona_entrega", iso_weekday.alias("dia_semana"))
+            .agg(F.count(F.lit(1)).alias("entregas"),
+                 F.count_if(_on_time()).alias("_a_tiempo"),
+                 F.avg(minutes.cast("double")).alias("promedio_retraso_min"))
+            .select("zona_entrega", "dia_semana", "entregas",
+                    F.round(_share(F.col("_a_tiempo"), F.col("entregas")), 2).alias("pct_a_tiempo"),
+                    "promedio_retraso_min"))
+
+
 def driver_on_time(delivered: DataFrame) -> DataFrame:
     """Percent of each driver's delivered orders handed over no later than planned.
 
     A missing or unreadable time counts as not on time.  Rounded half away
     from zero to 2 decimals.
     """
-    on_time = F.col("real").isNotNull() & F.col("programada").isNotNull() & \
-        (F.col("real") <= F.col("programada"))
     return (delivered.groupBy("conductor")
             .agg(F.count(F.lit(1)).alias("total_entregas"),
-                 F.count_if(on_time).alias("_a_tiempo"))
+                 F.count_if(_on_time()).alias("_a_tiempo"))
             .select("conductor", "total_entregas",
                     F.round(_share(F.col("_a_tiempo"), F.col("total_entregas")), 2)
                     .alias("pct_on_time")))

@@ -49,13 +49,13 @@ def demand_features(orders: DataFrame, customers: DataFrame, products: DataFrame
 
 
 def delivered_with_times(orders: DataFrame, customers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Delivered orders of the summary with their delivery's planned and actual times parsed."""
+    """Delivered orders of the summary with their delivery's driver, zone and parsed times."""
     o = orders.filter(F.col("estado") == F.lit(DELIVERED)).select("id_pedido", "id_cliente")
     c = customers.select("id_cliente")
-    d = deliveries.select("id_pedido", "conductor", "hora_programada", "hora_real")
+    d = deliveries.select("id_pedido", "conductor", "zona", "hora_programada", "hora_real")
     return (o.join(c, "id_cliente", "inner")
             .join(d, "id_pedido", "left")
-            .select("conductor",
+            .select("conductor", F.col("zona").alias("zona_entrega"),
                     timestamp_from_text("hora_programada").alias("programada"),
                     timestamp_from_text("hora_real").alias("real")))
 

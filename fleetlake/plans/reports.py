@@ -77,6 +77,10 @@ def driver_delay(spark: SparkSession, landing_dir: str) -> DataFrame:
     return kpis.driver_delay(_delivered(spark, landing_dir))
 
 
+def delivery_punctuality_by_zone(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return kpis.delivery_punctuality_by_zone(_delivered(spark, landing_dir))
+
+
 def segment_zone_demand(spark: SparkSession, landing_dir: str) -> DataFrame:
     return kpis.segment_zone_demand(_features(spark, landing_dir))
 

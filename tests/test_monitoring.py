@@ -77,3 +77,34 @@ def test_small_made_up_cases(spark):
     ], C.READINGS_SCHEMA)
     row = telemetry.reading_anomalies(readings).first()
     assert tuple(row)[2:] == (3, 1, 1, 1, 1, 1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delivery_punctuality_by_zone(spark, data_root, folder):
+    import math
+    landing_dir = landing(data_root, folder)
+    rows = duck(landing_dir).execute(with_curated("""
+        SELECT e.zona, e.hora_programada, e.hora_real
+        FROM valid_pedidos p JOIN valid_clientes c ON p.id_cliente = c.id_cliente
+        LEFT JOIN valid_entregas e ON p.id_pedido = e.id_pedido
+        WHERE p.estado = 'ENTREGADO'""")).fetchall()
+    groups = defaultdict(lambda: [0, 0, []])
+    for zona, plan_text, real_text in rows:
+        plan, real = _parse(plan_text), _parse(real_text)
+        g = groups[(zona, plan.isoweekday() if plan else None)]
+        g[0] += 1
+        if plan and real:
+            g[1] += real <= plan
+            secs = (real - plan).total_seconds()
+            g[2].append(int(secs / 60))
+    got = {(r.zona_entrega, r.dia_semana): r for r in
+           reports.delivery_punctuality_by_zone(spark, landing_dir).collect()}
+    assert set(got) == set(groups)
+    for key, (n, on_time, delays) in groups.items():
+        r = got[key]
+        assert r.entregas == n
+        assert math.isclose(r.pct_a_tiempo, round(on_time * 100 / n + 1e-12, 2), abs_tol=1e-9)
+        if delays:
+            assert math.isclose(r.promedio_retraso_min, sum(delays) / len(delays), rel_tol=1e-12)
+        else:
+            assert r.promedio_retraso_min is None
