@@ -46,7 +46,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "drop_null_products", "catalog_fixed_split", "quarantine_preview", "typed_orders",
         "typed_deliveries", "demand_forecast", "sensor_gaps", "critical_temperature_runs",
         "reading_anomalies", "stale_deliveries", "position_jumps",
-        "delivery_punctuality_by_zone")},
+        "delivery_punctuality_by_zone", "customer_activity")},
 }
 
 

@@ -195,3 +195,21 @@ def stale_deliveries(deliveries: DataFrame, as_of: datetime, min_hours: int = 24
                  F.min("_plan").alias("programada_mas_antigua"))
             .withColumn("horas_retraso_max",
                         whole_units_between(F.col("programada_mas_antigua"), ref, 3600)))
+
+
+def customer_activity(orders: DataFrame) -> DataFrame:
+    """Orders and value per customer and calendar month, with months since the previous
+    month in which the customer ordered (NULL for the first).
+
+    Orders are first reduced to one row per customer and month (map-side
+    partial aggregation, so a customer with a large share of the orders
+    costs one row per task and month); the window then runs over those
+    monthly rows only.
+    """
+    monthly = (orders.withColumn("_dia", date_from_text("fecha"))
+               .filter(F.col("_dia").isNotNull() & F.col("id_cliente").isNotNull())
+               .groupBy("id_cliente", F.trunc("_dia", "month").alias("mes"))
+               .agg(F.count(F.lit(1)).alias("pedidos"), F.sum("monto").alias("monto_total")))
+    index = F.year("mes") * 12 + F.month("mes")
+    previous = F.lag(index).over(Window.partitionBy("id_cliente").orderBy("mes"))
+    return monthly.withColumn("meses_desde_anterior", (index - previous).cast("int"))

@@ -303,3 +303,8 @@ def stale_deliveries(spark: SparkSession, landing_dir: str, min_hours: int = 24)
 def position_jumps(spark: SparkSession, landing_dir: str, max_kmh: float = 150.0) -> DataFrame:
     """Consecutive curated readings implying more than ``max_kmh``, per vehicle and day."""
     return telemetry.position_jumps(curated(spark, landing_dir, "sensores"), max_kmh)
+
+
+def customer_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly orders and value per customer, with the gap since their previous active month."""
+    return kpis.customer_activity(curated(spark, landing_dir, "pedidos"))

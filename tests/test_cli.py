@@ -7,7 +7,7 @@ from tests.conftest import landing
 
 
 def test_every_listed_job_is_a_landing_job():
-    assert len(cli.JOBS) >= 60
+    assert len(cli.JOBS) >= 61
     assert all(callable(job) for job in cli.JOBS.values())
 
 

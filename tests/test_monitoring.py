@@ -108,3 +108,40 @@ def test_delivery_punctuality_by_zone(spark, data_root, folder):
             assert math.isclose(r.promedio_retraso_min, sum(delays) / len(delays), rel_tol=1e-12)
         else:
             assert r.promedio_retraso_min is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_activity(spark, data_root, folder):
+    import math
+    landing_dir = landing(data_root, folder)
+    rows = duck(landing_dir).execute(with_curated(
+        "SELECT id_cliente, fecha, monto FROM valid_pedidos")).fetchall()
+    months = defaultdict(lambda: [0, None])
+    for cliente, fecha, monto in rows:
+        text = (fecha or "").strip()
+        try:
+            day = datetime.strptime(text[:10], "%Y-%m-%d").date()
+        except ValueError:
+            continue
+        if len(text) > 10 and text[10] not in " T":
+            continue
+        cell = months[(cliente, day.replace(day=1))]
+        cell[0] += 1
+        if monto is not None:
+            cell[1] = monto if cell[1] is None else cell[1] + monto
+    got = {(r.id_cliente, r.mes): r for r in reports.customer_activity(spark, landing_dir).collect()}
+    assert set(got) == set(months)
+    by_customer = defaultdict(list)
+    for cliente, mes in months:
+        by_customer[cliente].append(mes)
+    for cliente, ms in by_customer.items():
+        ms.sort()
+        for i, mes in enumerate(ms):
+            r = got[(cliente, mes)]
+            assert r.pedidos == months[(cliente, mes)][0]
+            want_total = months[(cliente, mes)][1]
+            assert (r.monto_total is None) == (want_total is None)
+            if want_total is not None:
+                assert math.isclose(r.monto_total, want_total, rel_tol=1e-9)
+            gap = None if i == 0 else (mes.year * 12 + mes.month) - (ms[i-1].year * 12 + ms[i-1].month)
+            assert r.meses_desde_anterior == gap
