@@ -244,3 +244,38 @@ TYPED_DELIVERIES_SQL = with_curated(f"""
 SELECT id_pedido, {ts("hora_programada")} AS hora_programada, {ts("hora_real")} AS hora_real,
        zona, conductor, vehiculo
 FROM valid_entregas""")
+
+READING_ANOMALIES_SQL = with_curated("""
+SELECT vehiculo, CAST("timestamp" AS DATE) AS dia, count(*) AS lecturas,
+       count(*) FILTER (WHERE latitud IS NULL OR longitud IS NULL) AS sin_posicion,
+       count(*) FILTER (WHERE latitud = 0 AND longitud = 0) AS posicion_cero,
+       count(*) FILTER (WHERE abs(latitud) > 90 OR abs(longitud) > 180) AS fuera_de_rango,
+       count(*) FILTER (WHERE temperatura IS NULL) AS temperatura_faltante,
+       count(*) FILTER (WHERE temperatura = -99.9) AS temperatura_centinela
+FROM valid_sensores
+WHERE vehiculo IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY 1, 2""")
+
+CUSTOMER_ACTIVITY_SQL = with_curated(f"""
+SELECT id_cliente, mes, pedidos, monto_total,
+       CAST(year(mes) * 12 + month(mes)
+            - lag(year(mes) * 12 + month(mes)) OVER (PARTITION BY id_cliente ORDER BY mes)
+            AS INTEGER) AS meses_desde_anterior
+FROM (SELECT id_cliente, CAST(date_trunc('month', d) AS DATE) AS mes, count(*) AS pedidos,
+             sum(monto) AS monto_total
+      FROM (SELECT *, {day("fecha")} AS d FROM valid_pedidos) o
+      WHERE d IS NOT NULL AND id_cliente IS NOT NULL
+      GROUP BY 1, 2) m""")
+
+DELIVERY_PUNCTUALITY_BY_ZONE_SQL = with_curated(f"""
+SELECT zona_entrega, isodow(programada) AS dia_semana, count(*) AS entregas,
+       round(CAST(count(*) FILTER (WHERE real <= programada) AS DOUBLE) * 100 / count(*), 2)
+         AS pct_a_tiempo,
+       avg(CAST(date_sub('minute', programada, real) AS DOUBLE)) AS promedio_retraso_min
+FROM (SELECT e.zona AS zona_entrega, {ts("e.hora_programada")} AS programada,
+             {ts("e.hora_real")} AS real
+      FROM valid_pedidos p
+      JOIN valid_clientes c ON p.id_cliente = c.id_cliente
+      LEFT JOIN valid_entregas e ON p.id_pedido = e.id_pedido
+      WHERE p.estado = 'ENTREGADO') d
+GROUP BY 1, 2""")

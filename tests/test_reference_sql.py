@@ -55,6 +55,10 @@ CASES = {
     "quarantine_profile": (curation.quarantine_profile, curation_sql.QUARANTINE_PROFILE_SQL),
     "full_refresh": (gold.full_refresh, gold_sql.FULL_REFRESH_SQL),
     "registered_zone_kpis": (gold.registered_zone_kpis, gold_sql.REGISTERED_ZONE_KPIS_SQL),
+    "reading_anomalies": (reports.reading_anomalies, reports_sql.READING_ANOMALIES_SQL),
+    "customer_activity": (reports.customer_activity, reports_sql.CUSTOMER_ACTIVITY_SQL),
+    "delivery_punctuality_by_zone": (reports.delivery_punctuality_by_zone,
+                                     reports_sql.DELIVERY_PUNCTUALITY_BY_ZONE_SQL),
     "hourly_critical_readings": (stream_jobs.hourly_critical_readings,
                                  jobs_sql.HOURLY_CRITICAL_READINGS_SQL),
 }
