@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, fingerprint, mixing, neardup, sharding, token_files
+from fleetlake.llm import bpe, fingerprint, mixing, mixture, neardup, quality, sharding, token_files, topk
 from fleetlake.llm.tables import saved
 from fleetlake.session import new_run_dir
 
@@ -58,3 +58,20 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edited text and the next document."""
     return fingerprint.edited_fingerprints(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is clean prose, from a classifier trained without labels."""
+    return quality.score_quality(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products with all other vectors, for every hundredth vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return topk.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents with a language model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return mixture.score_texts(_table(spark, tables_dir, "documents"), held_out)
