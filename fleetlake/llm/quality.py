@@ -121,15 +121,17 @@ def features(texts: pa.Array, words: Words) -> np.ndarray:
     return rows
 
 
-def fit_scorer(rows: np.ndarray, clean: np.ndarray, rounds: int = 200, rate: float = 4.0) -> np.ndarray:
-    """Logistic regression on probabilities; the last weight is the constant."""
+def fit_scorer(rows: np.ndarray, clean: np.ndarray, rounds: int = 250, rate: float = 0.1) -> np.ndarray:
+    """Logistic regression on probabilities by Adam steps; the last weight is the constant."""
     clean = clean.astype(np.float32)
-    weights, speed = np.zeros((2, rows.shape[1] + 1), np.float32)
-    for _ in range(rounds):
+    weights, mean, square = np.zeros((3, rows.shape[1] + 1), np.float32)
+    for step in range(1, rounds + 1):
         error = clean - 1 / (1 + np.exp(-(rows @ weights[:-1] + weights[-1])))
-        slope = np.append(rows.T @ error, error.sum()) / len(rows) - np.float32(1e-5) * weights
-        speed = np.float32(0.9) * speed + slope
-        weights += np.float32(rate) * speed
+        slope = np.append(error @ rows, error.sum()) / np.float32(len(rows)) - np.float32(1e-6) * weights
+        mean += np.float32(0.1) * (slope - mean)
+        square += np.float32(0.01) * (slope * slope - square)
+        weights += np.float32(rate) * (mean / np.float32(1 - 0.9 ** step)) / (
+            np.sqrt(square / np.float32(1 - 0.99 ** step)) + np.float32(1e-7))
     return weights
 
 
