@@ -13,8 +13,9 @@ Jaccard similarity.  The result is the connected components of these links.
    the pair is dropped once it falls below the miss probability.
 4. Survivors are verified on their full shingle sets.
 
-Buckets are never expanded into all pairs.  First each node meets one random
-member of each of its buckets, which joins almost every group.  Then only
+Buckets are never expanded into all pairs.  First each node meets two members
+of each of its buckets, a random one and the most connected one, which joins
+almost every group.  Then only
 buckets that still hold different components are compared across those
 components, within the join condition, so that no link is lost.
 """
@@ -36,9 +37,11 @@ from fleetlake.llm.tables import saved
 from fleetlake.llm.words import mixed, shingle_sets, slices
 
 BATCH = 64
-BATCHES = 6
+BATCHES = 12
 ROWS_PER_BAND = 6
+#: Accepted probability that a pair at the threshold shares no bucket, or is dropped by its signatures.
 MISS = 1e-6
+PRUNED = 1e-5
 #: Node keys up to this number are sent to all executors (about 100 MB); more are shuffled.
 BROADCAST_NODES = 2_000_000
 
@@ -48,7 +51,7 @@ def band_count(similarity: float, rows: int = ROWS_PER_BAND, miss: float = MISS)
     return min(BATCH * BATCHES // rows, math.ceil(math.log(miss) / math.log(1 - similarity ** rows)))
 
 
-def allowed_differences(similarity: float, miss: float = MISS) -> list[int]:
+def allowed_differences(similarity: float, miss: float = PRUNED) -> list[int]:
     """Per signature batch, the differing bits so far beyond which a pair is dropped.
 
     One bit of each MinHash value agrees with probability (1 + s) / 2 at
@@ -155,12 +158,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, partners:
 
     nodes = saved(sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("bits").alias("bits"), F.first("keys").alias("keys")), "nodes")
-    rows = nodes.select("node", F.explode("keys").alias("key"))
+    rows = nodes.select("node", F.posexplode("keys").alias("band", "key"))
     meeting = (rows.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", "key"), "node")).alias("m"))
-               .where("n > 1").select("key", F.col("m.node").alias("other")))
+               .where("n > 1").select("key", "n", F.col("m.node").alias("other")))
     members = saved(rows.join(meeting, "key"), "buckets")
 
-    used = saved(members.select("node").distinct().join(nodes.select("node", "first_id", "bits"), "node"), "candidates")
+    # A text with few changes of its own shares most buckets with its relatives; it is the hub of its buckets.
+    central = members.groupBy("node").agg(F.sum("n").alias("company"))
+    hubs = (members.join(central, "node").groupBy("key").agg(F.max(F.struct("company", "node")).alias("hub"))
+            .select("key", F.col("hub.node").alias("other")))
+
+    used = saved(members.select("node").distinct().join(nodes, "node"), "candidates")
     wanted = used.select(F.col("first_id").alias("wanted")).distinct()
     if used.count() <= BROADCAST_NODES:
         wanted = F.broadcast(wanted)
@@ -169,7 +177,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, partners:
                  .groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
     bits = used.select("node", "bits")
-    met = (members.where("node <> other").groupBy("node", "other").agg(F.count("*").alias("shared"))
+    met = (members.select("node", "other").union(members.select("key", "node").join(hubs, "key").select("node", "other"))
+           .where("node <> other").groupBy("node", "other").agg(F.count("*").alias("shared"))
            .join(bits.withColumnRenamed("bits", "x"), "node")
            .join(bits.toDF("other", "y"), "other").where(_may_reach("x", "y", limits)))
     best = (met.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("shared", "other")), asc=False),
@@ -178,15 +187,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, partners:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     roots = connected_components(_verified(best, sets, percent))
 
-    placed = (members.select("key", "node").join(roots, "node", "left")
-              .select("key", "node", F.coalesce("root", "node").alias("root")))
+    placed = (members.select("key", "band", "node").join(roots, "node", "left")
+              .select("key", "band", "node", F.coalesce("root", "node").alias("root")))
     split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_rows = saved(placed.join(split.select("key"), "key").join(bits, "node"), "open-buckets")
-    across = (open_rows.toDF("a", "key", "root_a", "x")
-              .join(open_rows.toDF("b", "key", "root_b", "y"), "key")
-              .where((F.col("root_a") < F.col("root_b")) & _may_reach("x", "y", limits))
-              .select("a", "b", "root_a", "root_b").distinct())
-    more = (_verified(across, sets, percent).join(across, ["a", "b"])
+    open_rows = saved(placed.join(split.select("key"), "key").join(used.select("node", "bits", "keys"), "node"), "open-buckets")
+    first_common = F.array_position(F.zip_with("keys_a", "keys_b", lambda a, b: a == b), True) == F.col("band") + 1
+    across = saved(open_rows.select("key", "band", *(F.col(c).alias(n) for c, n in (
+        ("node", "a"), ("root", "root_a"), ("bits", "x"), ("keys", "keys_a")))).join(
+            open_rows.select("key", *(F.col(c).alias(n) for c, n in (
+                ("node", "b"), ("root", "root_b"), ("bits", "y"), ("keys", "keys_b")))), "key")
+        .where((F.col("root_a") < F.col("root_b")) & _may_reach("x", "y", limits) & first_common)
+        .select("a", "b", "root_a", "root_b"), "open-pairs")
+    more = (_verified(across.select("a", "b"), sets, percent).join(across, ["a", "b"])
             .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     merged = connected_components(more).toDF("root", "final")
 
