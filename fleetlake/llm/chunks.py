@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Chunks whose ids are remembered between batches, about 100 MB.
-REMEMBERED = 300_000
+#: Chunks whose ids are remembered between batches, about 200 MB.
+REMEMBERED = 1_000_000
 #: Chunks that are encoded in one call.
 AT_ONCE = 50_000
 
