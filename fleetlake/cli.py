@@ -28,13 +28,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "curate_products", "curate_customers", "curate_orders", "curate_deliveries",
         "curate_sensors", "curate_entity", "curate_orders_rerun", "upsert_order_updates",
         "typed_catalog", "quarantine_profile", "quarantine_reasons")},
-    **{name: getattr(gold, name) for name in ("full_refresh", "registered_zone_kpis")},
+    **{name: getattr(gold, name) for name in (
+        "full_refresh", "registered_zone_kpis", "operations_summary", "demand_features")},
     **{name: getattr(feed, name) for name in (
         "medicine_feed", "medicine_feed_replay", "landing_inventory")},
     **{name: getattr(streams, name) for name in (
         "orders_stream_curation", "sensors_stream_curation", "hourly_critical_readings")},
     **{name: getattr(reports, name) for name in (
-        "operations_summary", "demand_features", "zone_kpis", "monthly_zone_kpis",
+        "zone_kpis", "monthly_zone_kpis",
         "top_drivers", "driver_totals", "driver_on_time", "driver_delay",
         "segment_zone_demand", "weekend_demand_by_category", "daily_demand_by_zone_category",
         "zone_disagreements", "orders_lost_in_gold", "vehicle_critical_readings",

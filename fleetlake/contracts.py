@@ -107,9 +107,12 @@ class Rule:
         if self.kind == "not_null":
             return F.col(self.column).isNull()
         if self.kind == "in_set":
-            return v.isNotNull() & ~v.isin(*self.values)
+            return v.isNotNull() & ~v.isin(*[x for x in self.values if x is not None])
         if self.kind == "between":
-            return v.isNotNull() & ~v.between(F.lit(self.minimum), F.lit(self.maximum))
+            # NaN is greater than any maximum; without one it is tested by itself.
+            below = F.lit(False) if self.minimum is None else v < F.lit(self.minimum)
+            above = F.isnan(v) if self.maximum is None else v > F.lit(self.maximum)
+            return v.isNotNull() & (below | above)
         return v.isNotNull() & (v <= F.lit(self.minimum))
 
 
@@ -197,12 +200,15 @@ def rules_from_suite(rule_table: DataFrame, suite: str) -> tuple[Rule, ...]:
 
     The rule table has columns regla_id, suite, tipo_regla, columna, valores,
     minimo and maximo.  A suite is a handful of rows, so it is collected to
-    the driver as configuration.
+    the driver as configuration.  A suite without rules raises ``ValueError``:
+    loading unchecked rows must not happen by a misspelt or missing suite.
     """
     rows = (rule_table.filter(F.col("suite") == F.lit(suite))
             .select("regla_id", "tipo_regla", "columna", "valores", "minimo", "maximo")
             .orderBy("regla_id")
             .collect())
+    if not rows:
+        raise ValueError(f"no rules are stored for suite {suite!r}")
     return tuple(
         Rule(r["tipo_regla"], r["columna"], tuple(r["valores"] or ()),
              r["minimo"], r["maximo"], r["regla_id"])

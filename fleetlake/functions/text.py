@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 # A decimal or exponent literal with an optional sign, or NaN / Infinity.
 NUMBER_PATTERN = (
-    r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    r"|^[+-]?(NaN|Infinity)$"
+    r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+    r"|^[+-]?(NaN|Infinity)\z"
 )
 
 # yyyy-MM-dd, optionally followed by a space or T and HH:mm:ss[.fraction] on a 24-hour clock.
 TIMESTAMP_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?)?$")
+                     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?)?\z")
 
 # Text that starts with yyyy-MM-dd followed by nothing, a space or a T.
-DATE_PREFIX_PATTERN = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
+DATE_PREFIX_PATTERN = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?\z"
 
 
 def _col(c: Column | str) -> Column:

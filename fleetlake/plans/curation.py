@@ -21,6 +21,7 @@ the three passes over the input do not parse the text three times.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -66,7 +67,7 @@ def curate(spark: SparkSession, landing: Landing, store: TableStore, contract: C
     if landing.format != "parquet":
         # Text landing files are parsed once into Parquet; the three passes below read that.
         staged = write_once(raw, f"{store.root}/staging/{source_entity or entity}/"
-                                 f"{run_stamp(run_time)}")
+                                 f"{run_stamp(run_time)}-{uuid.uuid4().hex[:8]}")
         raw = spark.read.schema(contract.schema).parquet(staged)
 
     metrics_df = quality.contract_metrics(raw, contract)

@@ -53,6 +53,31 @@ def build_demand_features(spark: SparkSession, store: TableStore) -> tuple[str,
     return store.write_version(features, GOLD, DEMAND_TABLE)
 
 
+def _curated_store(spark: SparkSession, landing_dir: str, storage_root: str | None, label: str,
+                   entities: tuple[str, ...]) -> TableStore:
+    """The run's storage, with silver of ``entities``: what is absent there is curated first."""
+    store = run_store(spark, storage_root, label)
+    for entity in entities:
+        if store.latest("silver", entity) is None:
+            curate(spark, Landing(landing_dir), store, C.contract_for(entity))
+    return store
+
+
+def operations_summary(spark: SparkSession, landing_dir: str, storage_root: str | None = None) -> DataFrame:
+    """Overwrite the gold operations summary from silver and return it as stored."""
+    store = _curated_store(spark, landing_dir, storage_root, "operations-summary", ("pedidos", "clientes", "entregas"))
+    build_operations_summary(spark, store)
+    return store.read(GOLD, SUMMARY_TABLE)
+
+
+def demand_features(spark: SparkSession, landing_dir: str, storage_root: str | None = None) -> DataFrame:
+    """Overwrite the gold demand features from silver and return them as stored."""
+    store = _curated_store(spark, landing_dir, storage_root, "demand-features",
+                           ("pedidos", "clientes", "catalogo", "entregas"))
+    build_demand_features(spark, store)
+    return store.read(GOLD, DEMAND_TABLE)
+
+
 def register_table(spark: SparkSession, database: str, table: str, path: str,
                    database_dir: str) -> str:
     """Point ``database.table`` at a Parquet folder and return the qualified name.

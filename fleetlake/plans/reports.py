@@ -1,7 +1,9 @@
-"""Read-only report jobs over the landing tables.
+"""Report jobs over the landing tables.
 
 Each function takes ``(spark, landing_dir)`` and returns a DataFrame whose
-plan derives the curated rows from the landing files.  Plans stay lazy, except
+plan derives the curated rows from the landing files.  The rejection jobs append
+to the quarantine and the validation jobs save their report, below
+``storage_root``.  All other plans stay lazy, except
 that the forecast checkpoints its small daily series and the stale-delivery
 report first reads one reference time.
 """
@@ -14,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import contracts as C
+from fleetlake.functions.audit import run_stamp
 from fleetlake.functions.text import number_from_text, timestamp_from_text
 from fleetlake.operators import kpis, marts, quality, telemetry
 from fleetlake.operators.dictionary import apply_dictionary_types
 from fleetlake.operators.forecast import daily_orders, forecast_from_daily
 from fleetlake.plans.inputs import curated, raw, reference_table
-from fleetlake.session import shared_dir
+from fleetlake.session import new_run_dir, shared_dir
+from fleetlake.sources.storage import TableStore
 
 CURATION_ORDER = ("catalogo", "clientes", "pedidos", "entregas", "sensores")
 
@@ -112,52 +116,75 @@ def vehicle_critical_readings(spark: SparkSession, landing_dir: str) -> DataFram
 
 # --- rejections and validation reports ---------------------------------------------
 
-def _rejections(spark: SparkSession, landing_dir: str, entity: str) -> DataFrame:
-    return quality.rejected_rows(raw(spark, landing_dir, entity), C.contract_for(entity))
+def _rejections(spark: SparkSession, landing_dir: str, entity: str, storage_root: str | None) -> DataFrame:
+    """Append the rejected rows to the entity's quarantine; return them with the rules they break."""
+    rows, contract = raw(spark, landing_dir, entity), C.contract_for(entity)
+    store = TableStore(spark, storage_root or new_run_dir(spark, f"reject-{entity}"))
+    store.append_quarantine(quality.with_audit(quality.failed_rows(rows, contract), "processed_at", "error_timestamp",
+                                               at=datetime.now(timezone.utc)), entity)
+    return quality.rejected_rows(rows, contract)
 
 
-def products_rejections(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _rejections(spark, landing_dir, "catalogo")
+def products_rejections(spark: SparkSession, landing_dir: str,
+        storage_root: str | None = None) -> DataFrame:
+    return _rejections(spark, landing_dir, "catalogo", storage_root)
 
 
-def customers_rejections(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _rejections(spark, landing_dir, "clientes")
+def customers_rejections(spark: SparkSession, landing_dir: str,
+        storage_root: str | None = None) -> DataFrame:
+    return _rejections(spark, landing_dir, "clientes", storage_root)
 
 
-def orders_rejections(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _rejections(spark, landing_dir, "pedidos")
+def orders_rejections(spark: SparkSession, landing_dir: str,
+        storage_root: str | None = None) -> DataFrame:
+    return _rejections(spark, landing_dir, "pedidos", storage_root)
 
 
-def deliveries_rejections(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _rejections(spark, landing_dir, "entregas")
+def deliveries_rejections(spark: SparkSession, landing_dir: str,
+        storage_root: str | None = None) -> DataFrame:
+    return _rejections(spark, landing_dir, "entregas", storage_root)
 
 
-def sensors_rejections(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _rejections(spark, landing_dir, "sensores")
+def sensors_rejections(spark: SparkSession, landing_dir: str,
+        storage_root: str | None = None) -> DataFrame:
+    return _rejections(spark, landing_dir, "sensores", storage_root)
 
 
-def _report(spark: SparkSession, landing_dir: str, entity: str) -> DataFrame:
-    return quality.validation_report(raw(spark, landing_dir, entity), C.contract_for(entity))
+def _report(spark: SparkSession, landing_dir: str, entity: str, storage_root: str | None) -> DataFrame:
+    """One row per rule; saved as JSON under the run's stamp when some row is rejected."""
+    contract = C.contract_for(entity)
+    counted = quality.contract_metrics(raw(spark, landing_dir, entity), contract)
+    metrics = counted.collect()[0]
+    report = quality.report_from_metrics(spark.createDataFrame([metrics], counted.schema), contract)
+    if metrics["rejected"]:
+        store = TableStore(spark, storage_root or new_run_dir(spark, f"validate-{entity}"))
+        report.coalesce(1).write.json(store.report_dir(entity, run_stamp(datetime.now(timezone.utc))))
+    return report
 
 
-def products_validation_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _report(spark, landing_dir, "catalogo")
+def products_validation_report(spark: SparkSession, landing_dir: str,
+        storage_root: str | None = None) -> DataFrame:
+    return _report(spark, landing_dir, "catalogo", storage_root)
 
 
-def customers_validation_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _report(spark, landing_dir, "clientes")
+def customers_validation_report(spark: SparkSession, landing_dir: str,
+        storage_root: str | None = None) -> DataFrame:
+    return _report(spark, landing_dir, "clientes", storage_root)
 
 
-def orders_validation_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _report(spark, landing_dir, "pedidos")
+def orders_validation_report(spark: SparkSession, landing_dir: str,
+        storage_root: str | None = None) -> DataFrame:
+    return _report(spark, landing_dir, "pedidos", storage_root)
 
 
-def deliveries_validation_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _report(spark, landing_dir, "entregas")
+def deliveries_validation_report(spark: SparkSession, landing_dir: str,
+        storage_root: str | None = None) -> DataFrame:
+    return _report(spark, landing_dir, "entregas", storage_root)
 
 
-def sensors_validation_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _report(spark, landing_dir, "sensores")
+def sensors_validation_report(spark: SparkSession, landing_dir: str,
+        storage_root: str | None = None) -> DataFrame:
+    return _report(spark, landing_dir, "sensores", storage_root)
 
 
 def suite_validation(spark: SparkSession, landing_dir: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,7 +26,7 @@ MIB = 1024 * 1024
 
 
 def scale_conf(input_bytes: int, total_cores: int, shuffle_partition_bytes: int = 256 * MIB,
-               scan_partition_bytes: int = 256 * MIB, max_partitions: int = 200_000) -> dict[str, str]:
+               scan_partition_bytes: int = 256 * MIB) -> dict[str, str]:
     """Partition sizing for a job that reads about ``input_bytes`` on ``total_cores`` cores.
 
     Scan splits and shuffle partitions are sized so one task's slice stays a
@@ -35,7 +36,6 @@ def scale_conf(input_bytes: int, total_cores: int, shuffle_partition_bytes: int
     checkpoints only its changes (RocksDB changelog checkpointing).
     """
     partitions = max(2 * total_cores, -(-input_bytes // shuffle_partition_bytes))
-    partitions = min(partitions, max_partitions)
     return {
         "spark.sql.files.maxPartitionBytes": str(scan_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -62,13 +62,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting points at shared storage, so job outputs and
     lineage cuts written below it survive the loss of any executor.  Only
-    when it is unset (a local test session) is a private folder created and
-    registered as the checkpoint directory.  Either way the folder is also
+    when it is unset in a local session is a private folder created and
+    registered as the checkpoint directory; on a cluster that is an error.  Either way the folder is also
     the target of ``DataFrame.checkpoint()`` afterwards.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="fleetlake-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)

@@ -43,6 +43,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, as Spark's readers report it."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it does not exist)."""
     fs, hpath, _ = _fs_and_path(spark, path)

@@ -6,25 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.contracts import ORDERS, READINGS
 from fleetlake.session import new_run_dir
+from fleetlake.sources.storage import is_folder
 from fleetlake.streaming.curation import StreamLayout, run_curation_streams
 from fleetlake.streaming.readings import run_hourly_stream
 
 
+def _new_files(spark: SparkSession, landing_dir: str, entity: str) -> tuple[str, str | None]:
+    """The folder to watch and the file names to take: an entity lands as one file or as a folder of parts."""
+    path = f"{landing_dir.rstrip('/')}/{entity}.parquet"
+    return (path, None) if is_folder(spark, path) else (landing_dir, f"{entity}.parquet")
+
+
 def orders_stream_curation(spark: SparkSession, landing_dir: str,
                            storage_root: str | None = None) -> DataFrame:
     root = storage_root or new_run_dir(spark, "orders-stream")
-    return run_curation_streams(spark, landing_dir, ORDERS, StreamLayout(root, "pedidos"),
-                                file_glob="pedidos.parquet")
+    folder, names = _new_files(spark, landing_dir, "pedidos")
+    return run_curation_streams(spark, folder, ORDERS, StreamLayout(root, "pedidos"),
+                                file_glob=names)
 
 
 def sensors_stream_curation(spark: SparkSession, landing_dir: str,
                             storage_root: str | None = None) -> DataFrame:
     root = storage_root or new_run_dir(spark, "sensors-stream")
-    return run_curation_streams(spark, landing_dir, READINGS, StreamLayout(root, "sensores"),
-                                file_glob="sensores.parquet")
+    folder, names = _new_files(spark, landing_dir, "sensores")
+    return run_curation_streams(spark, folder, READINGS, StreamLayout(root, "sensores"),
+                                file_glob=names)
 
 
 def hourly_critical_readings(spark: SparkSession, landing_dir: str,
                              storage_root: str | None = None) -> DataFrame:
     root = storage_root or new_run_dir(spark, "hourly-readings")
-    return run_hourly_stream(spark, landing_dir, root, file_glob="sensores.parquet")
+    folder, names = _new_files(spark, landing_dir, "sensores")
+    return run_hourly_stream(spark, folder, root, file_glob=names)
