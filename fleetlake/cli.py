@@ -47,7 +47,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "drop_null_products", "catalog_fixed_split", "quarantine_preview", "typed_orders",
         "typed_deliveries", "demand_forecast", "sensor_gaps", "critical_temperature_runs",
         "reading_anomalies", "stale_deliveries", "position_jumps",
-        "delivery_punctuality_by_zone", "customer_activity")},
+        "delivery_punctuality_by_zone", "customer_activity", "zone_demand_backtest",
+        "product_category_mix_by_zone", "delivery_days_by_service",
+        "vehicle_temperature_excursion_minutes", "cold_chain_handovers")},
 }
 
 

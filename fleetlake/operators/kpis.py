@@ -213,3 +213,32 @@ def customer_activity(orders: DataFrame) -> DataFrame:
     index = F.year("mes") * 12 + F.month("mes")
     previous = F.lag(index).over(Window.partitionBy("id_cliente").orderBy("mes"))
     return monthly.withColumn("meses_desde_anterior", (index - previous).cast("int"))
+
+
+def category_mix(features: DataFrame) -> DataFrame:
+    """Distinct orders per month, customer zone and product category, and their share of the zone's month.
+
+    Orders without a date are left out; a missing zone or category is a group
+    of its own.  An order counts once per category, however many deliveries it has.
+    """
+    orders = (features.withColumn("_dia", date_from_text("fecha")).filter(F.col("_dia").isNotNull())
+              .select(F.trunc("_dia", "month").alias("mes"), "zona", "categoria", "id_pedido").distinct()
+              .groupBy("mes", "zona", "categoria").agg(F.count("id_pedido").alias("pedidos")))
+    return orders.withColumn("share_pct", _share(F.col("pedidos"), F.sum("pedidos").over(Window.partitionBy("mes", "zona"))))
+
+
+def delivery_days(orders: DataFrame, products: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Calendar days from order to hand-over per delivery service.
+
+    pedidos counts the distinct delivered orders per service and number of
+    days; pct_acumulado is the share handed over within that many days.
+    """
+    days = F.datediff(date_from_text("hora_real"), date_from_text("fecha"))
+    counted = (orders.filter(_delivered()).select("id_pedido", "id_producto", "fecha")
+               .join(products.select("id_producto", "tipo_entrega"), "id_producto")
+               .join(deliveries.select("id_pedido", "hora_real"), "id_pedido")
+               .select("tipo_entrega", days.alias("dias"), "id_pedido").filter(F.col("dias").isNotNull()).distinct()
+               .groupBy("tipo_entrega", "dias").agg(F.count(F.lit(1)).alias("pedidos")))
+    service = Window.partitionBy("tipo_entrega")
+    return counted.withColumn("pct_acumulado", _share(
+        F.sum("pedidos").over(service.orderBy("dias")), F.sum("pedidos").over(service)))

@@ -86,3 +86,15 @@ def orders_lost_in_gold(orders: DataFrame, customers: DataFrame, products: DataF
                                            F.lit("producto").alias("motivo"))))
     # 'cliente' sorts before 'producto': a missing customer is the reason when both apply.
     return lost.groupBy("id_pedido", "tabla_gold").agg(F.min("motivo").alias("motivo"))
+
+
+COLD_CATEGORIES = ("Perecederos", "Medicamentos")
+
+
+def cold_handovers(orders: DataFrame, products: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Distinct hand-overs (id_pedido, vehiculo, hora_entrega) of orders for perishables and medicines."""
+    cold = products.filter(F.col("categoria").isin(*COLD_CATEGORIES)).select("id_producto")
+    ordered = orders.join(cold, "id_producto", "left_semi").select("id_pedido")
+    return (deliveries.select("id_pedido", "vehiculo", timestamp_from_text("hora_real").alias("hora_entrega"))
+            .filter(F.col("vehiculo").isNotNull() & F.col("hora_entrega").isNotNull())
+            .join(ordered, "id_pedido", "left_semi").distinct())

@@ -10,7 +10,7 @@ with the reading volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.contracts import CRITICAL
@@ -109,16 +109,34 @@ def _distance_km(lat1, lon1, lat2, lon2):
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+def _slot(ts: Column) -> Column:
+    """Number of the ten minutes that hold a zone-free timestamp."""
+    return _hour_index(ts) * 6 + F.floor(F.minute(ts) / 10)
+
+
+def _consecutive(readings: DataFrame) -> DataFrame:
+    """Pair each reading ``_to`` (a struct that opens with timestamp) with the vehicle's one before, ``_from``.
+
+    Readings are paired within slots of ten minutes.  A slot's first reading
+    gets its predecessor from the vehicle's slot before, through a window over
+    one row per slot.  So no task sorts all raw readings of a vehicle.
+    """
+    slotted = readings.select("vehiculo", "_to", _slot(F.col("_to.timestamp")).alias("_slot"))
+    within = Window.partitionBy("vehiculo", "_slot").orderBy("_to")
+    inside = slotted.select("vehiculo", F.lag("_to").over(within).alias("_from"), "_to")
+    slots = slotted.groupBy("vehiculo", "_slot").agg(F.min("_to").alias("_to"), F.max("_to").alias("_last"))
+    between = slots.select(
+        "vehiculo", F.lag("_last").over(Window.partitionBy("vehiculo").orderBy("_slot")).alias("_from"), "_to")
+    return inside.unionByName(between).filter(F.col("_from").isNotNull())
+
+
 def position_jumps(readings: DataFrame, max_kmh: float = 150.0) -> DataFrame:
     """Per vehicle and day: consecutive readings whose implied speed exceeds ``max_kmh``.
 
     Only readings with a plausible position (both coordinates present, not
     (0, 0), within [-90, 90] x [-180, 180]) take part.  Consecutive means
-    next in time for the same vehicle; a reading's predecessor may lie on the
-    previous day.  Pairs with the same time are skipped.  The window is
-    partitioned by vehicle and day, and the day's first reading gets its
-    predecessor from the previous day's last reading by a join, so no window
-    partition holds more than one vehicle-day of readings.
+    next in time for the same vehicle, however long it was silent; a leg
+    counts for the day on which it ends.  Pairs with the same time are skipped.
     """
     lat, lon = F.col("latitud"), F.col("longitud")
     plausible = (readings
@@ -126,23 +144,67 @@ def position_jumps(readings: DataFrame, max_kmh: float = 150.0) -> DataFrame:
                  .filter(lat.isNotNull() & lon.isNotNull())
                  .filter(~((lat == NO_FIX_LATITUDE) & (lon == NO_FIX_LONGITUDE)))
                  .filter((F.abs(lat) <= 90) & (F.abs(lon) <= 180))
-                 .select("vehiculo", "timestamp", "latitud", "longitud",
-                         F.to_date("timestamp").alias("dia")))
-    w = Window.partitionBy("vehiculo", "dia").orderBy("timestamp", "latitud", "longitud")
-    paired = (plausible
-              .withColumn("_prev", F.lag(F.struct("timestamp", "latitud", "longitud")).over(w)))
-    day_last = (plausible.groupBy("vehiculo", "dia")
-                .agg(F.max(F.struct("timestamp", "latitud", "longitud")).alias("_last"))
-                .select("vehiculo", F.date_add("dia", 1).alias("dia"), "_last"))
-    pairs = (paired.join(day_last, ["vehiculo", "dia"], "left")
-             .withColumn("_prev", F.coalesce("_prev", "_last"))
-             .filter(F.col("_prev").isNotNull()))
-    seconds = elapsed_seconds(F.col("_prev.timestamp"), F.col("timestamp"))
-    km = _distance_km(F.col("_prev.latitud"), F.col("_prev.longitud"), lat, lon)
-    kmh = km / (seconds.cast("double") / 3600)
-    return (pairs.filter(seconds > 0)
-            .withColumn("_kmh", kmh)
-            .groupBy("vehiculo", "dia")
+                 .select("vehiculo", F.struct("timestamp", "latitud", "longitud").alias("_to")))
+    seconds = elapsed_seconds(F.col("_from.timestamp"), F.col("_to.timestamp"))
+    km = _distance_km(F.col("_from.latitud"), F.col("_from.longitud"), F.col("_to.latitud"), F.col("_to.longitud"))
+    return (_consecutive(plausible)
+            .filter(seconds > 0)
+            .withColumn("_kmh", km / (seconds.cast("double") / 3600))
+            .groupBy("vehiculo", F.to_date("_to.timestamp").alias("dia"))
             .agg(F.count(F.lit(1)).alias("tramos"),
                  F.count_if(F.col("_kmh") > max_kmh).alias("saltos"),
                  F.max("_kmh").alias("velocidad_max_kmh")))
+
+
+def temperature_excursions(readings: DataFrame, limit: float = 8.0) -> DataFrame:
+    """Minutes per vehicle and day during which the cargo was warmer than ``limit`` degrees.
+
+    A temperature holds until the vehicle's next measurement, however long
+    that takes, and the last one for no time.  Of several at one time the
+    highest counts.  Periods are split at midnight; days without time above
+    the limit are absent.
+    """
+    temp = F.col("temperatura")
+    measured = (readings.filter(F.col("vehiculo").isNotNull() & F.col("timestamp").isNotNull())
+                .filter(temp.isNotNull() & ~F.isnan(temp) & (temp != TEMPERATURE_SENTINEL))
+                .groupBy("vehiculo", "timestamp").agg(F.max(temp).alias("temperatura"))
+                .select("vehiculo", F.struct("timestamp", "temperatura").alias("_to")))
+    start, end = F.col("_from.timestamp"), F.col("_to.timestamp")
+    warm = (_consecutive(measured).filter(F.col("_from.temperatura") > limit)
+            .select("vehiculo", F.col("_from.temperatura").alias("temperatura"), start.alias("_start"), end.alias("_end"),
+                    F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("dia")))
+    seconds = elapsed_seconds(F.greatest("_start", F.col("dia").cast("timestamp_ntz")),
+                              F.least("_end", F.date_add("dia", 1).cast("timestamp_ntz")))
+    return (warm.withColumn("_seconds", seconds).filter(F.col("_seconds") > 0)
+            .groupBy("vehiculo", "dia")
+            .agg((F.sum("_seconds").cast("double") / 60).alias("minutos_sobre_limite"),
+                 F.max("temperatura").alias("temp_max")))
+
+
+def last_readings(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add to each event what its vehicle's sensor last reported at or before ``hora_entrega``.
+
+    ``events`` has vehiculo and hora_entrega.  Adds hora_lectura, temperatura
+    (the highest at that time, NULL without a measurement) and critica
+    (whether any reading at that time was critical); all are NULL without a
+    reading.  As in :func:`_consecutive`, the search runs within slots of ten
+    minutes and then over one row per slot.
+    """
+    temp = F.col("temperatura")
+    seen = (readings.filter(F.col("vehiculo").isNotNull() & F.col("timestamp").isNotNull())
+            .groupBy("vehiculo", "timestamp")
+            .agg(F.max(F.when(~F.isnan(temp), temp)).alias("temperatura"),
+                 F.coalesce(F.max(F.col("evento") == F.lit(CRITICAL)), F.lit(False)).alias("critica"))
+            .select("vehiculo", F.col("timestamp").alias("_at"),
+                    F.struct(F.col("timestamp").alias("hora_lectura"), "temperatura", "critica").alias("_seen")))
+    asked = events.select("vehiculo", F.col("hora_entrega").alias("_at"), F.struct(*events.columns).alias("_event"))
+    rows = seen.unionByName(asked, allowMissingColumns=True).withColumn("_slot", _slot(F.col("_at")))
+    so_far = (Window.partitionBy("vehiculo", "_slot").orderBy("_at", F.col("_event").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = (rows.withColumn("_seen", F.last("_seen", ignorenulls=True).over(so_far))
+              .filter(F.col("_event").isNotNull()))
+    earlier = Window.partitionBy("vehiculo").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = (rows.groupBy("vehiculo", "_slot").agg(F.max("_seen").alias("_last"))
+             .select("vehiculo", "_slot", F.last("_last", ignorenulls=True).over(earlier).alias("_before")))
+    return (inside.join(slots, ["vehiculo", "_slot"])
+            .withColumn("_seen", F.coalesce("_seen", "_before")).select("_event.*", "_seen.*"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,22 +26,35 @@ def _medicines(spark: SparkSession, landing_dir: str, source: str | JdbcSource |
 
 
 def medicine_feed(spark: SparkSession, landing_dir: str, storage_root: str | None = None,
-                  source: str | JdbcSource | None = None) -> DataFrame:
-    """Publish every medicine row as one JSON message and return the messages sent."""
+                  source: str | JdbcSource | None = None, sink_format: str = "parquet",
+                  sink_options: dict[str, str] | None = None) -> DataFrame:
+    """Publish every medicine row as one JSON message and return this run's messages.
+
+    With a file format each run writes a folder of its own below
+    ``storage_root``.  ``sink_format="kafka"`` sends to the broker named in
+    ``sink_options``; the messages returned are then those given to it.
+    """
+    messages = to_messages(_medicines(spark, landing_dir, source), MEDICINE_TOPIC)
     root = storage_root or new_run_dir(spark, "medicine-feed")
-    target = f"{root}/messages"
-    publish(to_messages(_medicines(spark, landing_dir, source), MEDICINE_TOPIC), target)
-    return spark.read.parquet(target)
+    target = f"{root}/messages/{uuid.uuid4().hex}"
+    publish(messages, target, sink_format, sink_options)
+    if sink_format == "kafka":
+        return messages
+    return spark.read.format(sink_format).schema(messages.schema).load(target)
 
 
 def medicine_feed_replay(spark: SparkSession, landing_dir: str, storage_root: str | None = None,
                          pace_seconds: int | None = None,
-                         source: str | JdbcSource | None = None) -> DataFrame:
+                         source: str | JdbcSource | None = None, sink_format: str = "parquet",
+                         sink_options: dict[str, str] | None = None) -> DataFrame:
     """Replay the medicine table as a stream of batches of at most 500 rows; return the messages."""
+    medicines = _medicines(spark, landing_dir, source)
     root = storage_root or new_run_dir(spark, "medicine-replay")
-    run = replay(spark, _medicines(spark, landing_dir, source), root, MEDICINE_TOPIC,
-                 batch_rows=500, pace_seconds=pace_seconds)
-    return sent_messages(spark, run.target)
+    run = replay(spark, medicines, root, MEDICINE_TOPIC, batch_rows=500, pace_seconds=pace_seconds,
+                 sink_format=sink_format, sink_options=sink_options)
+    if sink_format == "kafka":
+        return to_messages(medicines, MEDICINE_TOPIC)
+    return sent_messages(spark, run.target, sink_format)
 
 
 LANDING_ENTITIES = ("catalogo", "clientes", "pedidos", "entregas", "sensores")

@@ -10,7 +10,7 @@ report first reads one reference time.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from fleetlake.functions.audit import run_stamp
 from fleetlake.functions.text import number_from_text, timestamp_from_text
 from fleetlake.operators import kpis, marts, quality, telemetry
 from fleetlake.operators.dictionary import apply_dictionary_types
-from fleetlake.operators.forecast import daily_orders, forecast_from_daily
+from fleetlake.operators.forecast import backtest, daily_orders, forecast_from_daily
 from fleetlake.plans.inputs import curated, raw, reference_table
 from fleetlake.session import new_run_dir, shared_dir
 from fleetlake.sources.storage import TableStore
@@ -283,18 +283,26 @@ def typed_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
     return apply_dictionary_types(curated(spark, landing_dir, "entregas"), types)
 
 
-def demand_forecast(spark: SparkSession, landing_dir: str, horizon: int = 7,
-                    weeks: int = 8) -> DataFrame:
-    """Orders and value per zone forecast for the days after the latest order date.
+def _daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return daily_orders(_features(spark, landing_dir)).checkpoint(eager=True)
+
+
+def demand_forecast(spark: SparkSession, landing_dir: str, horizon: int = 7) -> DataFrame:
+    """Orders and value per zone forecast for the days after the end of the order history.
 
     The daily series (zones x days, independent of the order volume) is
     checkpointed to the session's shared checkpoint folder, so finding the
     latest date and fitting the profile do not run the curation and joins
     twice.
     """
-    shared_dir(spark)
-    daily = daily_orders(_features(spark, landing_dir)).checkpoint(eager=True)
-    return forecast_from_daily(daily, horizon=horizon, weeks=weeks)
+    return forecast_from_daily(_daily(spark, landing_dir), horizon)
+
+
+def zone_demand_backtest(spark: SparkSession, landing_dir: str, corte: date = date(2024, 12, 4)) -> DataFrame:
+    """Predicted against actual daily orders per zone in the four weeks from ``corte`` on."""
+    zones = spark.createDataFrame([(z,) for z in C.ZONES], "zona string")
+    return backtest(_daily(spark, landing_dir), zones, corte)
 
 
 def sensor_gaps(spark: SparkSession, landing_dir: str, min_hours: int = 24) -> DataFrame:
@@ -335,3 +343,24 @@ def position_jumps(spark: SparkSession, landing_dir: str, max_kmh: float = 150.0
 def customer_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly orders and value per customer, with the gap since their previous active month."""
     return kpis.customer_activity(curated(spark, landing_dir, "pedidos"))
+
+
+def product_category_mix_by_zone(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of each product category in the orders of each customer zone and month."""
+    return kpis.category_mix(_features(spark, landing_dir))
+
+
+def delivery_days_by_service(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Days from order to hand-over per delivery service."""
+    return kpis.delivery_days(*(curated(spark, landing_dir, e) for e in ("pedidos", "catalogo", "entregas")))
+
+
+def vehicle_temperature_excursion_minutes(spark: SparkSession, landing_dir: str, limite: float = 8.0) -> DataFrame:
+    """Minutes each vehicle's cargo spent above ``limite`` degrees, per day."""
+    return telemetry.temperature_excursions(curated(spark, landing_dir, "sensores"), limite)
+
+
+def cold_chain_handovers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What the vehicle's sensor last reported before each perishable or medicine order was handed over."""
+    handovers = marts.cold_handovers(*(curated(spark, landing_dir, e) for e in ("pedidos", "catalogo", "entregas")))
+    return telemetry.last_readings(handovers, curated(spark, landing_dir, "sensores"))

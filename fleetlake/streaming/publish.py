@@ -67,7 +67,7 @@ def start_replay(spark: SparkSession, staging_dir: str, schema, topic: str, targ
     With pacing on, a batch is not sent before ``pace_seconds`` have passed
     since the previous one started (the trigger's clock-aligned schedule
     alone does not guarantee that).  ``send_log``, when given, receives the
-    (batch id, send time in seconds) of every batch sent.
+    (batch id, send time in seconds, rows) of every batch sent.
     """
     staged = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", 1)
@@ -81,7 +81,7 @@ def start_replay(spark: SparkSession, staging_dir: str, schema, topic: str, targ
                 time.sleep(wait)
             last_start[0] = time.monotonic()
         if send_log is not None:
-            send_log.append((batch_id, time.time()))
+            send_log.append((batch_id, time.time(), batch.count()))
         if sink_format == "kafka":
             batch.write.format("kafka").options(**(sink_options or {})).save()
         else:
@@ -117,7 +117,7 @@ def replay(spark: SparkSession, rows: DataFrame, root: str, topic: str,
     """Stage and stream ``rows`` to the topic until every staged row is sent.
 
     Returns the message folder and, for the batches of this run, their row
-    counts (from the stream's progress reports) and send times.
+    counts and send times.
     """
     target = f"{root}/messages"
     staging = stage_rows(rows, f"{root}/staging", batch_rows)
@@ -131,5 +131,5 @@ def replay(spark: SparkSession, rows: DataFrame, root: str, topic: str,
         q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    progress = [p for p in q.recentProgress if p.numInputRows > 0]
-    return ReplayRun(target, [p.numInputRows for p in progress], [t for _, t in sorted(sends)])
+    sends.sort()
+    return ReplayRun(target, [rows for _, _, rows in sends], [at for _, at, _ in sends])

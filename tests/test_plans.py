@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from fleetlake.operators.forecast import daily_orders, forecast_demand, forecast_error
+from fleetlake.operators.forecast import daily_orders, forecast_demand
 from fleetlake.plans import feed, reports
 from tests.conftest import landing
 
@@ -45,18 +45,23 @@ def test_top_drivers_uses_bounded_top_k(spark, data_root):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_forecast_beats_naive_baseline_on_held_out_weeks(spark, data_root):
-    features = reports.demand_features(spark, landing(data_root, "sf0.1"))
-    daily = daily_orders(features).cache()
-    last = daily.agg({"dia": "max"}).first()[0]
-    cutoff = last - dt.timedelta(days=28)
-    held_out = daily.filter(daily.dia > cutoff)
-    model = forecast_error(forecast_demand(features, horizon=28, weeks=8, cutoff=cutoff),
-                           held_out).first()
-    # forecasting zero orders every day errs by the mean daily count
-    zero_mae = model.media_real
-    assert model.mae < 0.5 * zero_mae
-    daily.unpersist()
+def test_forecast_beats_last_week_on_held_out_weeks(spark, data_root):
+    landing_dir, first = landing(data_root, "sf0.1"), dt.date(2024, 12, 4)
+    got = reports.zone_demand_backtest(spark, landing_dir, first).collect()
+    assert len({(r.dia, r.zona) for r in got}) == len(got) == 140
+    daily = {(r.zona, r.dia): r.pedidos for r in daily_orders(reports.demand_features(spark, landing_dir)).collect()}
+    assert all(r.pedidos == daily.get((r.zona, r.dia), 0) for r in got)
+    last_week = {(r.zona, r.dia): daily.get((r.zona, r.dia - dt.timedelta(days=7 * (1 + (r.dia - first).days // 7))), 0)
+                 for r in got}
+    assert sum(abs(r.prediccion - r.pedidos) for r in got) < sum(abs(last_week[r.zona, r.dia] - r.pedidos) for r in got)
+
+
+def test_forecast_counts_orders_once_and_ignores_a_stray_date(spark):
+    days = [dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in range(28)]
+    rows = [(f"{day}-{i}", str(day), "Sur", 5.0) for day in days for i in range(10)] * 2 + [("x", "2099-01-01", "Sur", 5.0)]
+    got = forecast_demand(spark.createDataFrame(rows, "id_pedido string, fecha string, zona string, monto double")).collect()
+    assert min(r.dia for r in got) == dt.date(2024, 3, 29) and len(got) == 7
+    assert all(abs(r.pedidos_previstos - 10) < 1e-9 and r.pedidos_posteriores == 1 for r in got)
 
 
 def test_feed_messages_equal_table_rows(spark, data_root):
@@ -70,6 +75,14 @@ def test_feed_messages_equal_table_rows(spark, data_root):
     assert got == want
 
 
+def test_each_feed_run_returns_its_own_messages(spark, data_root, tmp_path):
+    landing_dir = landing(data_root, "sf0.001")
+    rows = spark.read.parquet(f"{landing_dir}/medicamentos.parquet").count()
+    for sink_format in ("parquet", "parquet", "json"):
+        sent = feed.medicine_feed(spark, landing_dir, str(tmp_path), sink_format=sink_format)
+        assert sent.columns == ["topic", "value"] and sent.count() == rows
+
+
 def test_hot_customer_is_split_across_tasks(spark):
     """One customer holding most orders: the adaptive skew join splits its partition."""
     from pyspark.sql import functions as F

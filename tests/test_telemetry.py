@@ -80,33 +80,34 @@ def _haversine(lat1, lon1, lat2, lon2):
 
 
 def _brute_jumps(rows, max_kmh):
-    by_day = defaultdict(list)
+    by_vehicle = defaultdict(list)
     for veh, ts, lat, lon, _, _ in rows:
         if veh is None or ts is None or lat is None or lon is None:
             continue
         if (lat == 0.0 and lon == 0.0) or abs(lat) > 90 or abs(lon) > 180:
             continue
-        by_day[(veh, ts.date())].append((ts, lat, lon))
+        by_vehicle[veh].append((ts, lat, lon))
     out = {}
-    for (veh, day), points in by_day.items():
+    for veh, points in by_vehicle.items():
         points.sort()
-        before = by_day.get((veh, day - timedelta(days=1)))
-        prev = max(before) if before else None
-        legs, jumps, top = 0, 0, None
-        for point in points:
-            if prev is not None:
-                secs = (point[0] - prev[0]).total_seconds()
-                if secs > 0:
-                    kmh = _haversine(prev[1], prev[2], point[1], point[2]) / (secs / 3600)
-                    legs += 1
-                    jumps += kmh > max_kmh
-                    top = kmh if top is None else max(top, kmh)
-            prev = point
-        if legs:
-            out[(veh, day)] = (legs, jumps, top)
+        for prev, point in zip(points, points[1:]):
+            secs = (point[0] - prev[0]).total_seconds()
+            if secs > 0:
+                kmh = _haversine(prev[1], prev[2], point[1], point[2]) / (secs / 3600)
+                legs, jumps, top = out.get((veh, point[0].date()), (0, 0, 0.0))
+                out[(veh, point[0].date())] = (legs + 1, jumps + (kmh > max_kmh), max(top, kmh))
     return out
 
 
+def test_leg_across_idle_days_counts(spark):
+    t = datetime(2024, 3, 1, 12, 0)
+    rows = [("V1", t, 4.0, -74.0, 5.0, "OK"),
+            ("V1", t + timedelta(minutes=1), 4.0, -74.0, 5.0, "OK"),
+            ("V1", t + timedelta(days=9), 5.0, -74.0, 5.0, "OK")]
+    got = telemetry.position_jumps(spark.createDataFrame(rows, C.READINGS_SCHEMA)).collect()
+    assert {r.dia.day: (r.tramos, r.saltos) for r in got} == {1: (1, 0), 10: (1, 0)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_position_jumps_against_brute_force(spark, data_root, folder):
     landing_dir = landing(data_root, folder)
