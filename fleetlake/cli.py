@@ -19,8 +19,11 @@ import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.plans import curation, feed, gold, reports
+from fleetlake.session import build_session, scale_conf
+from fleetlake.sources.inventory import landing_files
 from fleetlake.streaming import jobs as streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -66,6 +69,15 @@ def run_job(spark: SparkSession, name: str, landing: str, storage: str | None =
     return job(spark, landing, **params)
 
 
+def size_partitions(spark: SparkSession, landing: str) -> None:
+    """Fit partitions to the size of the landing area; settings given at submission stay."""
+    total = landing_files(spark, landing).agg(F.sum("bytes")).first()[0] or 0
+    given = spark.sparkContext.getConf()
+    for key, value in scale_conf(total, spark.sparkContext.defaultParallelism).items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fleetlake")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -85,7 +97,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     logging.basicConfig(level=args.log_level.upper(),
                         format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.appName(f"fleetlake-{args.job}").getOrCreate()
+    spark = build_session(f"fleetlake-{args.job}")
+    size_partitions(spark, args.landing)
     result = run_job(spark, args.job, args.landing, args.storage)
     if args.output:
         result.write.mode("errorifexists").format(args.format).save(args.output)

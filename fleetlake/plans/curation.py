@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from fleetlake import contracts as C
@@ -40,6 +41,7 @@ from fleetlake.sources.landing import Landing
 from fleetlake.sources.storage import TableStore, path_exists, write_once
 
 SILVER = "silver"
+TYPED_CATALOG_SCHEMA = "id_producto string, categoria string, precio double, servicio string, tipo_entrega string"
 
 log = logging.getLogger(__name__)
 
@@ -88,8 +90,13 @@ def curate(spark: SparkSession, landing: Landing, store: TableStore, contract: C
         batch = quality.with_audit(quality.valid_rows(raw, contract),
                                    "processed_at", "fecha_carga", at=run_time)
         target = store.read(SILVER, entity)
-        silver = batch if target is None else \
-            keyed_upsert(target, batch, list(contract.key), contract.columns)
+        if target is None:
+            silver = batch
+        else:
+            # The merge uses the batch several times, so its distinct rows are worked out once.
+            merged = write_once(batch, f"{store.root}/staging/merge-{entity}/{uuid.uuid4().hex}")
+            silver = keyed_upsert(target, spark.read.schema(batch.schema).parquet(merged),
+                                  list(contract.key), contract.columns)
         result.silver_path, result.silver_rows = store.write_version(silver, SILVER, entity)
 
     # The two sides only read the landing input, so they run as concurrent Spark jobs.
@@ -206,12 +213,15 @@ def write_typed_catalog(spark: SparkSession, landing: Landing,
                         store: TableStore) -> tuple[str, int, int]:
     """Write the catalog as typed Parquet partitioned by delivery type.
 
-    Returns the written folder, the rows kept and the rows dropped because
-    their price reads as no number; both counts are observed during the
-    write itself, with no second scan.
+    Folder names can't tell an empty text from NULL, so the files keep the
+    delivery type as ``servicio`` too.  Returns the written folder, the rows
+    kept and the rows dropped because their price reads as no number; both
+    counts are observed during the write itself, with no second scan.
     """
     obs = Observation("typed_catalog")
-    typed = typed_prices(landing.read(spark, "catalogo"), obs)
+    # Large types are split over several files, small ones end up in one.
+    typed = (typed_prices(landing.read(spark, "catalogo"), obs)
+             .withColumn("servicio", F.col("tipo_entrega")).hint("rebalance", "tipo_entrega"))
     path, kept = store.write_version(typed, "typed", "catalogo", partition_by=["tipo_entrega"])
     dropped = int(obs.get["dropped"])
     log.info("typed catalog %s: %d rows kept, %d dropped for a price that is no number",
@@ -223,7 +233,8 @@ def typed_catalog(spark: SparkSession, landing_dir: str, storage_root: str | Non
     """Typed, partitioned catalog read back from the written folder."""
     store = run_store(spark, storage_root, "typed-catalog")
     path, _, _ = write_typed_catalog(spark, Landing(landing_dir), store)
-    return spark.read.parquet(path).select("id_producto", "categoria", "precio", "tipo_entrega")
+    stored = spark.read.schema(TYPED_CATALOG_SCHEMA).parquet(path)
+    return stored.select("id_producto", "categoria", "precio", F.col("servicio").alias("tipo_entrega"))
 
 
 def quarantine_reasons(spark: SparkSession, landing_dir: str, storage_root: str | None = None,

@@ -109,3 +109,12 @@ def test_quarantine_reasons_match_rejections(spark, data_root, folder):
             for rule in rules:
                 want[(entity, rule)] += 1
     assert counts == dict(want)
+
+
+def test_delivery_types_of_the_typed_catalog_stay_text(spark, tmp_path):
+    rows = [("P1", "Ropa", "1.5", t) for t in ("007", "", "8", None, "Express")]
+    spark.createDataFrame(rows, "id_producto string, categoria string, precio string, tipo_entrega string") \
+        .write.parquet(f"{tmp_path}/catalogo.parquet")
+    got = curation.typed_catalog(spark, str(tmp_path), f"{tmp_path}/store")
+    assert {r.tipo_entrega for r in got.collect()} == {"007", "", "8", None, "Express"}
+    assert list(tmp_path.glob("store/typed/catalogo/*/tipo_entrega=007"))
