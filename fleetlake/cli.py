@@ -5,9 +5,9 @@
     python -m fleetlake run full_refresh --landing /data/landing --storage /lake/run-1
     python -m fleetlake list
 
-Without ``--output`` the first rows are printed.  ``--storage`` is passed to
-jobs that write tables; without it they write below the session's
-``spark.checkpoint.dir``.
+Without ``--output`` the first rows are printed.  ``--storage`` names the tables
+that jobs write and reports read; without it jobs write below the session's
+``spark.checkpoint.dir`` and reports derive their rows from the landing files.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 def run_job(spark: SparkSession, name: str, landing: str, storage: str | None = None,
             **params) -> DataFrame:
-    """Run job ``name`` on a landing folder; ``storage`` goes to jobs that write tables."""
+    """Run job ``name`` on a landing folder; ``storage`` holds the tables that jobs write and reports read."""
     try:
         job = JOBS[name]
     except KeyError:

@@ -1,8 +1,9 @@
 """Report jobs over the landing tables.
 
-Each function takes ``(spark, landing_dir)`` and returns a DataFrame whose
-plan derives the curated rows from the landing files.  The rejection jobs append
-to the quarantine and the validation jobs save their report, below
+Each function takes ``(spark, landing_dir)`` and returns a DataFrame.  Given a
+``storage_root``, reports read the gold and silver tables stored there; without
+it their plan derives the same rows from the landing files.  The rejection jobs
+append to the quarantine and the validation jobs save their report, below
 ``storage_root``.  All other plans stay lazy, except
 that the forecast checkpoints its small daily series and the stale-delivery
 report first reads one reference time.
@@ -21,97 +22,112 @@ from fleetlake.functions.text import number_from_text, timestamp_from_text
 from fleetlake.operators import kpis, marts, quality, telemetry
 from fleetlake.operators.dictionary import apply_dictionary_types
 from fleetlake.operators.forecast import backtest, daily_orders, forecast_from_daily
-from fleetlake.plans.inputs import curated, raw, reference_table
+from fleetlake.plans.gold import DEMAND_TABLE, GOLD, SUMMARY_TABLE
+from fleetlake.plans.inputs import curated, raw, reference_table, stored
 from fleetlake.session import new_run_dir, shared_dir
 from fleetlake.sources.storage import TableStore
 
 CURATION_ORDER = ("catalogo", "clientes", "pedidos", "entregas", "sensores")
 
 
-def _summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+def operations_summary(spark: SparkSession, landing_dir: str,
+                       storage_root: str | None = None) -> DataFrame:
+    """Orders with their customer and delivery: the gold table as stored, or derived from landing."""
+    if storage_root:
+        return stored(spark, storage_root, GOLD, SUMMARY_TABLE)
     return marts.operations_summary(curated(spark, landing_dir, "pedidos"),
                                     curated(spark, landing_dir, "clientes"),
                                     curated(spark, landing_dir, "entregas"))
 
 
-def _features(spark: SparkSession, landing_dir: str) -> DataFrame:
+def demand_features(spark: SparkSession, landing_dir: str,
+                    storage_root: str | None = None) -> DataFrame:
+    """Orders with customer, product and delivery traits: the gold table as stored, or derived from landing."""
+    if storage_root:
+        return stored(spark, storage_root, GOLD, DEMAND_TABLE)
     return marts.demand_features(curated(spark, landing_dir, "pedidos"),
                                  curated(spark, landing_dir, "clientes"),
                                  curated(spark, landing_dir, "catalogo"),
                                  curated(spark, landing_dir, "entregas"))
 
 
-def _delivered(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return marts.delivered_with_times(curated(spark, landing_dir, "pedidos"),
-                                      curated(spark, landing_dir, "clientes"),
-                                      curated(spark, landing_dir, "entregas"))
+def _delivered(spark: SparkSession, landing_dir: str,
+               storage_root: str | None = None) -> DataFrame:
+    return marts.delivered_with_times(curated(spark, landing_dir, "pedidos", storage_root),
+                                      curated(spark, landing_dir, "clientes", storage_root),
+                                      curated(spark, landing_dir, "entregas", storage_root))
 
 
 # --- gold tables and indicators -------------------------------------------------
 
-def operations_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _summary(spark, landing_dir)
+def zone_kpis(spark: SparkSession, landing_dir: str,
+              storage_root: str | None = None) -> DataFrame:
+    return kpis.zone_kpis(operations_summary(spark, landing_dir, storage_root))
 
 
-def demand_features(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _features(spark, landing_dir)
+def monthly_zone_kpis(spark: SparkSession, landing_dir: str,
+                      storage_root: str | None = None) -> DataFrame:
+    return kpis.monthly_zone_kpis(operations_summary(spark, landing_dir, storage_root))
 
 
-def zone_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.zone_kpis(_summary(spark, landing_dir))
+def top_drivers(spark: SparkSession, landing_dir: str,
+                storage_root: str | None = None) -> DataFrame:
+    return kpis.top_drivers(operations_summary(spark, landing_dir, storage_root))
 
 
-def monthly_zone_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.monthly_zone_kpis(_summary(spark, landing_dir))
+def driver_totals(spark: SparkSession, landing_dir: str,
+                  storage_root: str | None = None) -> DataFrame:
+    return kpis.driver_totals(operations_summary(spark, landing_dir, storage_root))
 
 
-def top_drivers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.top_drivers(_summary(spark, landing_dir))
+def driver_on_time(spark: SparkSession, landing_dir: str,
+                   storage_root: str | None = None) -> DataFrame:
+    return kpis.driver_on_time(_delivered(spark, landing_dir, storage_root))
 
 
-def driver_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.driver_totals(_summary(spark, landing_dir))
+def driver_delay(spark: SparkSession, landing_dir: str,
+                 storage_root: str | None = None) -> DataFrame:
+    return kpis.driver_delay(_delivered(spark, landing_dir, storage_root))
 
 
-def driver_on_time(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.driver_on_time(_delivered(spark, landing_dir))
+def delivery_punctuality_by_zone(spark: SparkSession, landing_dir: str,
+                                 storage_root: str | None = None) -> DataFrame:
+    return kpis.delivery_punctuality_by_zone(_delivered(spark, landing_dir, storage_root))
 
 
-def driver_delay(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.driver_delay(_delivered(spark, landing_dir))
+def segment_zone_demand(spark: SparkSession, landing_dir: str,
+                        storage_root: str | None = None) -> DataFrame:
+    return kpis.segment_zone_demand(demand_features(spark, landing_dir, storage_root))
 
 
-def delivery_punctuality_by_zone(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.delivery_punctuality_by_zone(_delivered(spark, landing_dir))
+def weekend_demand_by_category(spark: SparkSession, landing_dir: str,
+                               storage_root: str | None = None) -> DataFrame:
+    return kpis.weekend_demand_by_category(demand_features(spark, landing_dir, storage_root))
 
 
-def segment_zone_demand(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.segment_zone_demand(_features(spark, landing_dir))
+def daily_demand_by_zone_category(spark: SparkSession, landing_dir: str,
+                                  storage_root: str | None = None) -> DataFrame:
+    return kpis.daily_demand_by_zone_category(demand_features(spark, landing_dir, storage_root))
 
 
-def weekend_demand_by_category(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.weekend_demand_by_category(_features(spark, landing_dir))
-
-
-def daily_demand_by_zone_category(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.daily_demand_by_zone_category(_features(spark, landing_dir))
-
-
-def zone_disagreements(spark: SparkSession, landing_dir: str) -> DataFrame:
-    pairs = marts.zone_pairs(curated(spark, landing_dir, "pedidos"),
-                             curated(spark, landing_dir, "clientes"),
-                             curated(spark, landing_dir, "entregas"))
+def zone_disagreements(spark: SparkSession, landing_dir: str,
+                       storage_root: str | None = None) -> DataFrame:
+    pairs = marts.zone_pairs(curated(spark, landing_dir, "pedidos", storage_root),
+                             curated(spark, landing_dir, "clientes", storage_root),
+                             curated(spark, landing_dir, "entregas", storage_root))
     return kpis.zone_disagreements(pairs)
 
 
-def orders_lost_in_gold(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return marts.orders_lost_in_gold(curated(spark, landing_dir, "pedidos"),
-                                     curated(spark, landing_dir, "clientes"),
-                                     curated(spark, landing_dir, "catalogo"))
+def orders_lost_in_gold(spark: SparkSession, landing_dir: str,
+                        storage_root: str | None = None) -> DataFrame:
+    return marts.orders_lost_in_gold(curated(spark, landing_dir, "pedidos", storage_root),
+                                     curated(spark, landing_dir, "clientes", storage_root),
+                                     curated(spark, landing_dir, "catalogo", storage_root))
 
 
-def vehicle_critical_readings(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.vehicle_critical_readings(curated(spark, landing_dir, "sensores"))
+def vehicle_critical_readings(spark: SparkSession, landing_dir: str,
+                              storage_root: str | None = None) -> DataFrame:
+    return kpis.vehicle_critical_readings(curated(spark, landing_dir, "sensores", storage_root))
 
 
 # --- rejections and validation reports ---------------------------------------------
@@ -205,9 +221,10 @@ def split_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out
 
 
-def conflicting_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+def conflicting_keys(spark: SparkSession, landing_dir: str,
+                     storage_root: str | None = None) -> DataFrame:
     """Keys held by several distinct valid rows, per entity."""
-    parts = [quality.conflicting_keys(curated(spark, landing_dir, e), C.contract_for(e))
+    parts = [quality.conflicting_keys(curated(spark, landing_dir, e, storage_root), C.contract_for(e))
              for e in ("catalogo", "clientes", "pedidos", "entregas")]
     out = parts[0]
     for p in parts[1:]:
@@ -215,17 +232,18 @@ def conflicting_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out
 
 
-def orphan_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+def orphan_keys(spark: SparkSession, landing_dir: str,
+                storage_root: str | None = None) -> DataFrame:
     """Curated rows whose documented foreign key has no curated parent."""
-    orders = curated(spark, landing_dir, "pedidos")
-    deliveries = curated(spark, landing_dir, "entregas")
+    orders = curated(spark, landing_dir, "pedidos", storage_root)
+    deliveries = curated(spark, landing_dir, "entregas", storage_root)
     refs = [
         quality.orphan_keys(orders, "pedidos", "id_cliente",
-                            curated(spark, landing_dir, "clientes"), "clientes", "id_cliente"),
+                            curated(spark, landing_dir, "clientes", storage_root), "clientes", "id_cliente"),
         quality.orphan_keys(orders, "pedidos", "id_producto",
-                            curated(spark, landing_dir, "catalogo"), "catalogo", "id_producto"),
+                            curated(spark, landing_dir, "catalogo", storage_root), "catalogo", "id_producto"),
         quality.orphan_keys(deliveries, "entregas", "id_pedido", orders, "pedidos", "id_pedido"),
-        quality.orphan_keys(curated(spark, landing_dir, "sensores"), "sensores", "vehiculo",
+        quality.orphan_keys(curated(spark, landing_dir, "sensores", storage_root), "sensores", "vehiculo",
                             deliveries, "entregas", "vehiculo"),
     ]
     out = refs[0]
@@ -273,22 +291,26 @@ def _dictionary_types(spark: SparkSession, landing_dir: str, source_file: str) -
     return {r["campo"]: r["tipo"] for r in rows}
 
 
-def typed_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+def typed_orders(spark: SparkSession, landing_dir: str,
+                 storage_root: str | None = None) -> DataFrame:
     types = _dictionary_types(spark, landing_dir, "pedidos.csv")
-    return apply_dictionary_types(curated(spark, landing_dir, "pedidos"), types)
+    return apply_dictionary_types(curated(spark, landing_dir, "pedidos", storage_root), types)
 
 
-def typed_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
+def typed_deliveries(spark: SparkSession, landing_dir: str,
+                     storage_root: str | None = None) -> DataFrame:
     types = _dictionary_types(spark, landing_dir, "entregas.csv")
-    return apply_dictionary_types(curated(spark, landing_dir, "entregas"), types)
+    return apply_dictionary_types(curated(spark, landing_dir, "entregas", storage_root), types)
 
 
-def _daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+def _daily(spark: SparkSession, landing_dir: str,
+           storage_root: str | None = None) -> DataFrame:
     shared_dir(spark)
-    return daily_orders(_features(spark, landing_dir)).checkpoint(eager=True)
+    return daily_orders(demand_features(spark, landing_dir, storage_root)).checkpoint(eager=True)
 
 
-def demand_forecast(spark: SparkSession, landing_dir: str, horizon: int = 7) -> DataFrame:
+def demand_forecast(spark: SparkSession, landing_dir: str, horizon: int = 7,
+                    storage_root: str | None = None) -> DataFrame:
     """Orders and value per zone forecast for the days after the end of the order history.
 
     The daily series (zones x days, independent of the order volume) is
@@ -296,37 +318,42 @@ def demand_forecast(spark: SparkSession, landing_dir: str, horizon: int = 7) ->
     latest date and fitting the profile do not run the curation and joins
     twice.
     """
-    return forecast_from_daily(_daily(spark, landing_dir), horizon)
+    return forecast_from_daily(_daily(spark, landing_dir, storage_root), horizon)
 
 
-def zone_demand_backtest(spark: SparkSession, landing_dir: str, corte: date = date(2024, 12, 4)) -> DataFrame:
+def zone_demand_backtest(spark: SparkSession, landing_dir: str, corte: date = date(2024, 12, 4),
+                         storage_root: str | None = None) -> DataFrame:
     """Predicted against actual daily orders per zone in the four weeks from ``corte`` on."""
     zones = spark.createDataFrame([(z,) for z in C.ZONES], "zona string")
-    return backtest(_daily(spark, landing_dir), zones, corte)
+    return backtest(_daily(spark, landing_dir, storage_root), zones, corte)
 
 
-def sensor_gaps(spark: SparkSession, landing_dir: str, min_hours: int = 24) -> DataFrame:
+def sensor_gaps(spark: SparkSession, landing_dir: str, min_hours: int = 24,
+                storage_root: str | None = None) -> DataFrame:
     """Periods of at least ``min_hours`` hours in which a vehicle sent no curated reading."""
-    return telemetry.sensor_gaps(curated(spark, landing_dir, "sensores"), min_hours)
+    return telemetry.sensor_gaps(curated(spark, landing_dir, "sensores", storage_root), min_hours)
 
 
-def critical_temperature_runs(spark: SparkSession, landing_dir: str) -> DataFrame:
+def critical_temperature_runs(spark: SparkSession, landing_dir: str,
+                              storage_root: str | None = None) -> DataFrame:
     """Runs of consecutive hours with critical cargo temperature, per vehicle."""
-    return telemetry.critical_temperature_runs(curated(spark, landing_dir, "sensores"))
+    return telemetry.critical_temperature_runs(curated(spark, landing_dir, "sensores", storage_root))
 
 
-def reading_anomalies(spark: SparkSession, landing_dir: str) -> DataFrame:
+def reading_anomalies(spark: SparkSession, landing_dir: str,
+                      storage_root: str | None = None) -> DataFrame:
     """Suspect positions and temperatures per vehicle and day, over curated readings."""
-    return telemetry.reading_anomalies(curated(spark, landing_dir, "sensores"))
+    return telemetry.reading_anomalies(curated(spark, landing_dir, "sensores", storage_root))
 
 
-def stale_deliveries(spark: SparkSession, landing_dir: str, min_hours: int = 24) -> DataFrame:
+def stale_deliveries(spark: SparkSession, landing_dir: str, min_hours: int = 24,
+                     storage_root: str | None = None) -> DataFrame:
     """Curated deliveries still open ``min_hours`` after their planned time, per zone and driver.
 
     The reference time is the latest readable planned time among the curated
     deliveries (one scalar aggregate).
     """
-    deliveries = curated(spark, landing_dir, "entregas")
+    deliveries = curated(spark, landing_dir, "entregas", storage_root)
     as_of = deliveries.agg(F.max(timestamp_from_text("hora_programada"))).first()[0]
     if as_of is None:
         return spark.createDataFrame(
@@ -335,32 +362,38 @@ def stale_deliveries(spark: SparkSession, landing_dir: str, min_hours: int = 24)
     return kpis.stale_deliveries(deliveries, as_of, min_hours)
 
 
-def position_jumps(spark: SparkSession, landing_dir: str, max_kmh: float = 150.0) -> DataFrame:
+def position_jumps(spark: SparkSession, landing_dir: str, max_kmh: float = 150.0,
+                   storage_root: str | None = None) -> DataFrame:
     """Consecutive curated readings implying more than ``max_kmh``, per vehicle and day."""
-    return telemetry.position_jumps(curated(spark, landing_dir, "sensores"), max_kmh)
+    return telemetry.position_jumps(curated(spark, landing_dir, "sensores", storage_root), max_kmh)
 
 
-def customer_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+def customer_activity(spark: SparkSession, landing_dir: str,
+                      storage_root: str | None = None) -> DataFrame:
     """Monthly orders and value per customer, with the gap since their previous active month."""
-    return kpis.customer_activity(curated(spark, landing_dir, "pedidos"))
+    return kpis.customer_activity(curated(spark, landing_dir, "pedidos", storage_root))
 
 
-def product_category_mix_by_zone(spark: SparkSession, landing_dir: str) -> DataFrame:
+def product_category_mix_by_zone(spark: SparkSession, landing_dir: str,
+                                 storage_root: str | None = None) -> DataFrame:
     """Share of each product category in the orders of each customer zone and month."""
-    return kpis.category_mix(_features(spark, landing_dir))
+    return kpis.category_mix(demand_features(spark, landing_dir, storage_root))
 
 
-def delivery_days_by_service(spark: SparkSession, landing_dir: str) -> DataFrame:
+def delivery_days_by_service(spark: SparkSession, landing_dir: str,
+                             storage_root: str | None = None) -> DataFrame:
     """Days from order to hand-over per delivery service."""
-    return kpis.delivery_days(*(curated(spark, landing_dir, e) for e in ("pedidos", "catalogo", "entregas")))
+    return kpis.delivery_days(*(curated(spark, landing_dir, e, storage_root) for e in ("pedidos", "catalogo", "entregas")))
 
 
-def vehicle_temperature_excursion_minutes(spark: SparkSession, landing_dir: str, limite: float = 8.0) -> DataFrame:
+def vehicle_temperature_excursion_minutes(spark: SparkSession, landing_dir: str, limite: float = 8.0,
+                                          storage_root: str | None = None) -> DataFrame:
     """Minutes each vehicle's cargo spent above ``limite`` degrees, per day."""
-    return telemetry.temperature_excursions(curated(spark, landing_dir, "sensores"), limite)
+    return telemetry.temperature_excursions(curated(spark, landing_dir, "sensores", storage_root), limite)
 
 
-def cold_chain_handovers(spark: SparkSession, landing_dir: str) -> DataFrame:
+def cold_chain_handovers(spark: SparkSession, landing_dir: str,
+                         storage_root: str | None = None) -> DataFrame:
     """What the vehicle's sensor last reported before each perishable or medicine order was handed over."""
-    handovers = marts.cold_handovers(*(curated(spark, landing_dir, e) for e in ("pedidos", "catalogo", "entregas")))
-    return telemetry.last_readings(handovers, curated(spark, landing_dir, "sensores"))
+    handovers = marts.cold_handovers(*(curated(spark, landing_dir, e, storage_root) for e in ("pedidos", "catalogo", "entregas")))
+    return telemetry.last_readings(handovers, curated(spark, landing_dir, "sensores", storage_root))
