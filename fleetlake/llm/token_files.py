@@ -14,6 +14,7 @@ store that Spark reaches.
 from __future__ import annotations
 
 import io
+import os
 import struct
 import zlib
 from array import array
@@ -68,6 +69,8 @@ class TokenFile:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> ChunkEncoder:
     """One encoder per Python worker, kept for the tasks that follow."""
+    # A task has one core; threads of the library's own would only cost time.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     return ChunkEncoder(lambda chunks: [array("I", e.ids).tobytes() for e in
