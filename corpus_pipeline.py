@@ -23,9 +23,18 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each near-duplicate group."""
-    dropped = neardup.near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that with the smallest doc_id, of each near-duplicate group.
+
+    Rows are told apart by a stored number, since a doc_id may be missing or
+    repeated.  A row without doc_id is kept only if no relative has one.
+    """
+    numbered = saved(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")),
+                     "numbered-documents")
+    # Keys order rows by doc_id, missing ones last.
+    key = F.struct(F.col("document.doc_id").isNull().alias("missing"), "document.doc_id", "row")
+    groups = neardup.near_duplicates(numbered.select(key.alias("doc_id"), "document.text"), percent=80)
+    dropped = groups.where("NOT kept").select("doc_id.row")
+    return numbered.join(dropped, "row", "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

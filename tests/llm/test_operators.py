@@ -15,6 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlake.llm import bpe, fingerprint, mixing, mixture, neardup, quality, sharding, token_files, topk
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.preference import format_preferences
@@ -77,6 +78,14 @@ def test_near_duplicates_match_brute_force(docs, texts, percent):
     assert found == {i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_near_duplicate_removal_with_repeated_and_missing_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(rng.choices(WORDS, k=60)) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d), (4, ""), (5, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, d), (4, ""), (5, None)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 201)}
