@@ -1,11 +1,15 @@
 """Document fingerprints that are sums of paragraph hashes.
 
-Each paragraph (a line that isn't empty) hashes to a vector of ``GROUPS *
-LANES`` numbers below 2^32, which is zero but for one group of lanes that the
-paragraph's hash selects.  A document's fingerprint is the sum of these
-vectors modulo 2^32.  Paragraphs can therefore come in any order, and one can
-be added or taken away without reading the others.  Groups that no changed
-paragraph falls into stay equal, which tells how alike two documents are.
+Each paragraph (a line that isn't empty) hashes to a vector, and a document's
+fingerprint is the sum of these vectors modulo 2^32.  Paragraphs can therefore
+come in any order, and one can be added or taken away without reading the
+others.
+
+The first number counts paragraphs, the next four tell contents apart.  All
+others add up Cauchy distributed values: the difference of two such sums is
+Cauchy distributed too, and as wide as the number of paragraphs that only one
+of the documents has.  The median difference therefore estimates that number,
+however long the documents are.
 """
 
 from __future__ import annotations
@@ -15,33 +19,51 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.tables import saved
 
-GROUPS = 32
-#: Four lanes of 32 bits: different contents of a group are equal by chance once in 2^128 cases.
-LANES = 4
+#: The paragraph count and 128 bits of content: different contents are equal by chance once in 2^128 cases.
+EXACT = 5
+#: An odd number, so that there is a middle one.  The estimate's standard error is about 14 per cent.
+SPREAD = 123
+#: Cauchy values are rounded to this part of one.
+_UNIT = 64
 _MASK = (1 << 32) - 1
 
 
-def _plus(vector: Column, paragraph: Column, sign: int) -> Column:
-    group = F.pmod(F.xxhash64(paragraph), F.lit(GROUPS))
-    part = F.array(*[F.xxhash64(paragraph, F.lit(k)).bitwiseAND(F.lit(_MASK)) for k in range(LANES)])
-    return F.transform(vector, lambda value, lane: F.when(
-        F.floor(lane / LANES) == group, (value + sign * part[lane % LANES]).bitwiseAND(F.lit(_MASK))).otherwise(value))
+def _spread_values(mark: Column) -> Column:
+    """Cauchy distributed whole numbers from a hash, one per lane.
+
+    x (p - q x^2) / (1 - x^2) follows tan(pi x / 2) within 0.5 per cent.  Unlike
+    a library's tangent, it has the same bits on every machine.
+    """
+    lanes = F.array(*map(F.lit, range(SPREAD)))
+    evenly = F.transform(lanes, lambda lane: (F.xxhash64(mark, lane).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / float(1 << 20) - 1.0)
+    return F.transform(evenly, lambda x: F.floor(x * (_UNIT * 1.5708 - _UNIT * 0.2976 * x * x) / (1.0 - x * x)))
+
+
+def _plus(vector: Column, paragraphs: Column, sign: int) -> Column:
+    marks = F.transform(paragraphs, lambda p: F.array(F.xxhash64(F.lit(0), p), F.xxhash64(F.lit(1), p)))
+
+    def values(mark: Column) -> Column:
+        halves = [half for k in (0, 1) for half in (mark[k].bitwiseAND(F.lit(_MASK)), F.shiftrightunsigned(mark[k], 32))]
+        return F.concat(F.array(F.lit(1).cast("long"), *halves), _spread_values(mark[0]))
+
+    return F.aggregate(marks, vector, lambda total, mark: F.zip_with(
+        total, values(mark), lambda a, b: (a + sign * b).bitwiseAND(F.lit(_MASK))))
 
 
 def with_paragraph(vector: Column, paragraph: Column) -> Column:
     """The fingerprint after a paragraph is added."""
-    return _plus(vector, paragraph, 1)
+    return _plus(vector, F.array(paragraph), 1)
 
 
 def without_paragraph(vector: Column, paragraph: Column) -> Column:
     """The fingerprint after a paragraph is taken away."""
-    return _plus(vector, paragraph, -1)
+    return _plus(vector, F.array(paragraph), -1)
 
 
 def fingerprint(text: Column) -> Column:
     """Vector of a text; null and empty texts have only zeros."""
     paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: p != "")
-    return F.aggregate(paragraphs, F.array_repeat(F.lit(0).cast("long"), GROUPS * LANES), with_paragraph)
+    return _plus(F.array_repeat(F.lit(0).cast("long"), EXACT + SPREAD), paragraphs, 1)
 
 
 def as_hex(vector: Column) -> Column:
@@ -49,14 +71,19 @@ def as_hex(vector: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal groups among those that either document uses; 1 for two empty documents."""
-    def group(vector: Column, g: Column) -> Column:
-        return F.slice(vector, g * LANES + 1, LANES)
-
-    empty = F.array_repeat(F.lit(0).cast("long"), LANES)
-    used = F.filter(F.sequence(F.lit(0), F.lit(GROUPS - 1)), lambda g: (group(a, g) != empty) | (group(b, g) != empty))
-    equal = F.filter(used, lambda g: group(a, g) == group(b, g))
-    return F.when(F.size(used) == 0, 1.0).otherwise(F.size(equal) / F.size(used))
+    """Estimated share of paragraphs that two documents have in common; 1 only for equal contents.
+
+    A paragraph counts as often as it occurs.  Where the documents differ in
+    length, the share is of their mean length.
+    """
+    apart = F.zip_with(F.slice(a, EXACT + 1, SPREAD), F.slice(b, EXACT + 1, SPREAD), lambda x, y: F.least(
+        (x - y).bitwiseAND(F.lit(_MASK)), (y - x).bitwiseAND(F.lit(_MASK))))
+    changed = F.array_sort(apart)[SPREAD // 2] / _UNIT
+    both = a[0] + b[0]
+    # Different contents share at most all paragraphs of the shorter one, or all but one if they have as many.
+    most = F.when(a[0] == b[0], a[0] - 1).otherwise(F.least(a[0], b[0]))
+    common = F.greatest(F.lit(0), F.least(most, F.round((both - changed) / 2)))
+    return F.when(F.slice(a, 1, EXACT) == F.slice(b, 1, EXACT), 1.0).otherwise(2 * common / both)
 
 
 def _following(docs: DataFrame) -> DataFrame:

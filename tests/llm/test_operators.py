@@ -182,6 +182,18 @@ def test_fingerprints_are_sums_of_paragraphs(spark, docs, texts):
         assert rows[i].edited_sha256 == hashlib.sha256((text[:len(text) - cut] + following[:cut]).encode()).hexdigest()
 
 
+@pytest.mark.parametrize("length", [3, 30, 300, 1500])
+def test_likeness_is_the_share_of_common_paragraphs(spark, length):
+    own = [f"line {i}" for i in range(length - length // 3)] + ["again"] * (length // 3)
+    edited = own[:length - length // 3] + [f"new {i}" for i in range(length // 3)]
+    table = spark.createDataFrame([tuple("\n".join(x) for x in (own, edited, [f"other {i}" for i in range(length)]))],
+                                  "own string, edited string, other string")
+    own, edited, other = (fingerprint.fingerprint(F.col(c)) for c in table.columns)
+    row = table.select(own.alias("own"), edited.alias("edited"), other.alias("other")).select(
+        *(fingerprint.likeness(F.col("own"), F.col(c)).alias(c) for c in ("own", "edited", "other"))).first()
+    assert row.own == 1 and abs(row.edited - 2 / 3) < 0.15 and row.other < 0.35
+
+
 def test_token_files_give_back_single_documents(spark, docs, texts, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "files"), _tokenizer("byte_bpe_50k.json"), end_id=2)
     rows = sorted(token_files.document_positions(spark, str(tmp_path / "files")).collect())
