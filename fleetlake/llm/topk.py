@@ -6,7 +6,8 @@ length and cut into buckets.  A query that already has k results knows the
 score it must beat, and from it the cosine that a bucket's vectors must reach.
 Above 1 the bucket is skipped.  A high cosine bounds the range of the query's
 largest coordinate, which leaves few candidates; a low one only bounds their
-length.  Candidates are verified by their exact integer products.
+length.  Candidates are verified by their exact integer products: in floating
+point where vectors are short enough for that, else with whole numbers of any size.
 """
 
 from __future__ import annotations
@@ -30,15 +31,20 @@ BUCKET_RATIO = 0.9
 #: From this cosine on, one coordinate narrows candidates down better than the length.
 HIGH_COSINE = 0.7
 _SLACK = 1e-9
+#: Whole numbers up to this size are exact in floating point.
+_EXACT = float(1 << 53)
+_LONG = (1 << 63) - 1
 
 
 def integer_vectors(rows: DataFrame, scale: int) -> DataFrame:
-    """Add ``parts``: each component times ``scale``, rounded down.
+    """Add ``parts``: each component times ``scale``, rounded down, as whole doubles.
 
     Rows whose vector is null, or holds a null or a component that isn't
     finite, are left out.
     """
-    parts = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")))
+    scaled = F.transform("embedding", lambda x: scale * x.cast("double"))
+    # A double of this size is whole already, and may not fit a long.
+    parts = F.transform(scaled, lambda x: F.when(F.abs(x) < _EXACT, F.floor(x).cast("double")).otherwise(x))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select("vec_id", parts.alias("parts"))
 
@@ -77,6 +83,27 @@ def _candidates(query: np.ndarray, size: float, least: float, vectors: np.ndarra
                           & (share <= math.cos(max(0.0, angle - reach)) + _SLACK))
 
 
+def _products(vectors: np.ndarray, query: np.ndarray, most: float) -> np.ndarray:
+    """Exact inner products, given the highest product of lengths, which no partial sum exceeds."""
+    if most < _EXACT / 2:
+        return vectors @ query
+    whole = [int(x) for x in query]
+    products = np.empty(len(vectors), object)
+    products[:] = [sum(int(x) * y for x, y in zip(vector, whole)) for vector in vectors]
+    return products
+
+
+def _highest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    if scores.dtype != object:
+        return np.lexsort((ids, -scores))[:k]
+    return np.array(sorted(range(len(ids)), key=lambda i: (-scores[i], ids[i]))[:k], np.int64)
+
+
+def _beyond(score: int) -> bytes:
+    """Orders the scores that a long can't tell apart; empty for all others."""
+    return (score + (1 << 1100)).to_bytes(138, "big") if abs(score) >= _LONG else b""
+
+
 def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
     lengths = np.sqrt((vectors * vectors).sum(axis=1))
     order = np.argsort(-lengths, kind="stable")
@@ -92,8 +119,8 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
             least = scores[-1] if len(scores) == k else -math.inf
             rows = start + _candidates(query, size, least, vectors[start:stop], lengths[start:stop])
             rows = rows[ids[rows] != own]
-            scores, found = np.concatenate([scores, vectors[rows] @ query]), np.concatenate([found, ids[rows]])
-            best = np.lexsort((found, -scores))[:k]
+            scores, found = np.concatenate([scores, _products(vectors[rows], query, size * lengths[start])]), np.concatenate([found, ids[rows]])
+            best = _highest(scores, found, k)
             scores, found = scores[best], found[best]
         yield own, found, scores
 
@@ -105,16 +132,17 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 10, scale:
     rows that take part.  A query meets every row but those with its own
     vec_id.  Equal scores rank by smaller vec_id; repeated rows each count.
     If a query's vec_id occurs more than once, its greatest vector counts.
-    Shorter vectors are filled up with 0.  Components must stay below 2^20 in
-    size, so that products are exact.  Returns query_id, rank, vec_id and
-    score; a query with fewer than ``k`` other rows has as many results.
+    Shorter vectors are filled up with 0.  Components may have any size that a
+    float holds.  Returns query_id, rank, vec_id and score; a query with fewer
+    than ``k`` other rows has as many results.  Ranks follow the exact products
+    even where these exceed a long; score is then the nearest long.
     """
     vectors = saved(integer_vectors(rows, scale), "vectors")
     asked = saved(integer_vectors(queries, scale).groupBy("vec_id").agg(F.max("parts").alias("parts")), "query-vectors")
     width, count, largest = vectors.agg(
         F.max(F.size("parts")), F.count("*"), F.max(F.array_max(F.transform("parts", F.abs)))).first()
-    if (largest or 0) >= 1 << 20:
-        raise ValueError("vector components are too large for exact products")
+    if (largest or 0) >= 2.0 ** 500:
+        raise ValueError("vector components exceed the range of floats")
     width = max(width or 1, asked.agg(F.max(F.size("parts"))).first()[0] or 1)
     groups = max(1, math.ceil(count / GROUP_ROWS))
     blocks = _packed(asked, BLOCK_ROWS, asked.count(), "block").withColumn(
@@ -125,13 +153,15 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 10, scale:
         for batch in batches:
             for group, block in zip(*batch.columns):
                 found = list(_best(*_unpacked(block, width), *_unpacked(group, width), k))
+                exact = [int(score) for _, _, scores in found for score in scores]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat([own for own, _, _ in found], [len(ids) for _, ids, _ in found]).astype(np.int64)),
                      pa.array(np.concatenate([ids for _, ids, _ in found])),
-                     pa.array(np.concatenate([scores for _, _, scores in found]).astype(np.int64))],
-                    ["query_id", "vec_id", "score"])
+                     pa.array([min(max(score, -_LONG - 1), _LONG) for score in exact], pa.int64()),
+                     pa.array([_beyond(score) for score in exact], pa.binary())],
+                    ["query_id", "vec_id", "score", "beyond"])
 
     found = pairs.select("group_rows", "block_rows").mapInArrow(
-        search, "query_id long, vec_id long, score long")
-    ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        search, "query_id long, vec_id long, score long, beyond binary")
+    ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("beyond"), "vec_id"))
     return found.withColumn("rank", ranked).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

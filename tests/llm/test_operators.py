@@ -132,6 +132,17 @@ def test_top_products_match_brute_force(spark, lengths):
     assert {tuple(r) for r in topk.top_inner_products(table, table.where("vec_id % 20 = 0")).collect()} == expected
 
 
+def test_top_products_of_large_vectors_are_exact(spark):
+    rows = [(0, [1.0, 1.0]), (1, [2.0 ** 60, 1.0]), (2, [2.0 ** 60, 2.0]), (3, [0.5, 0.25]), (4, [3e38, 0.0]), (5, [2e38, 0.0]),
+            (6, [-3e38, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = topk.top_inner_products(table, table.where("vec_id IN (0, 3)"), k=6, scale=1).collect()
+    ranked = {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (0, 3)}
+    assert ranked == {0: [4, 5, 2, 1, 3, 6], 3: [0, 1, 2, 4, 5, 6]}
+    assert {r.vec_id: r.score for r in found if r.query_id == 0} == {
+        4: 2 ** 63 - 1, 5: 2 ** 63 - 1, 2: 2 ** 60 + 2, 1: 2 ** 60 + 1, 3: 0, 6: -2 ** 63}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, (None, "a", "b", "c")[i % 4], rng.randrange(0, 50)) for i in range(4000)]
