@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, fingerprint, mixing, mixture, neardup, quality, sharding, token_files, topk
+from fleetlake.llm import (bpe, divergence, fingerprint, mixing, mixture, naming, neardup, prefix_trie, quality, sharding,
+                           token_files, topk)
 from fleetlake.llm.tables import saved
 from fleetlake.session import new_run_dir
 
@@ -75,3 +76,19 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a language model of four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return mixture.score_texts(_table(spark, tables_dir, "documents"), held_out)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of all conversation beginnings, with groups of twenty sharing up to three first turns."""
+    turns = prefix_trie.turn_sequences(_table(spark, tables_dir, "conversations"))
+    return prefix_trie.prefix_trie(prefix_trie.with_shared_openings(turns))
+
+
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact duplicates among all documents, A to Z compared without case."""
+    return naming.equal_texts(_table(spark, tables_dir, "documents"))
