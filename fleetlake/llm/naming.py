@@ -6,7 +6,7 @@ and the pairs are named in the same way, until one name is left per text.
 Texts have the same name exactly when they are equal: names stand for whole
 contents, not for hashes that could collide.
 
-A sort spreads equal blocks over as many tasks as they need, since their row
+The sort spreads equal blocks over as many tasks as they need, since their row
 numbers take part in the order.  So a block that very many texts share, like a
 text that is very long, never gathers in one task.
 """
@@ -97,8 +97,10 @@ def _columns(id_type: str) -> str:
 
 def _named(blocks: DataFrame) -> DataFrame:
     """Replace ``content`` by ``name``, an integer that only equal contents share."""
-    order = ["content", "row", "place"]
-    ranged = (blocks.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Ranges are sampled on the driver, so they go by two short hashes; within them, contents themselves decide.
+    hashes = [F.xxhash64("content").alias("hash"), F.xxhash64(F.lit(1), "content").alias("other_hash")]
+    ranged = (blocks.select("*", *hashes).repartitionByRange("hash", "other_hash", "row", "place")
+              .sortWithinPartitions("hash", "other_hash", "content", "row", "place")
               .select(*_OWN, "content", F.spark_partition_id().alias("part")))
     id_type = blocks.schema["doc_id"].dataType.simpleString()
     numbered = saved(ranged.mapInArrow(_number_runs, f"{_columns(id_type)}, part int, run long, first binary, last binary"),
