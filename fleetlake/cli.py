@@ -32,7 +32,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "curate_sensors", "curate_entity", "curate_orders_rerun", "upsert_order_updates",
         "typed_catalog", "quarantine_profile", "quarantine_reasons")},
     **{name: getattr(gold, name) for name in (
-        "full_refresh", "registered_zone_kpis", "operations_summary", "demand_features")},
+        "full_refresh", "incremental_refresh", "registered_zone_kpis", "operations_summary", "demand_features")},
     **{name: getattr(feed, name) for name in (
         "medicine_feed", "medicine_feed_replay", "landing_inventory")},
     **{name: getattr(streams, name) for name in (

@@ -130,6 +130,11 @@ class Contract:
     def with_rules(self, rules: tuple[Rule, ...]) -> "Contract":
         return Contract(self.entity, self.schema, self.key, tuple(rules))
 
+    @property
+    def key_filled(self) -> bool:
+        """True if the rules reject every row that misses a part of its key."""
+        return set(self.key) <= {r.column for r in self.rules if r.kind == "not_null"}
+
     def broken_any(self) -> Column:
         """True when a row breaks at least one rule; false with no rules."""
         return reduce(or_, [r.broken(self.schema) for r in self.rules], F.lit(False))
@@ -181,6 +186,7 @@ LANDING_SCHEMAS = {
     "pedidos": ORDERS_SCHEMA,
     "pedidos_novedades": ORDERS_SCHEMA,
     "entregas": DELIVERIES_SCHEMA,
+    "entregas_novedades": DELIVERIES_SCHEMA,
     "sensores": READINGS_SCHEMA,
     "medicamentos": MEDICINES_SCHEMA,
 }

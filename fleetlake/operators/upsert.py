@@ -41,6 +41,17 @@ def _greatest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
             .select(*rows.columns))
 
 
+def bucketed_upsert(target: DataFrame, batch: DataFrame, key: list[str], buckets: int) -> DataFrame:
+    """The target after merging ``batch`` by ``key``, partitioned by key into ``buckets`` parts.
+
+    A target that is stored in as many buckets by ``key`` stays where it is:
+    only the batch is shuffled.  No row of the batch may miss a part of its key.
+    """
+    keyed = _greatest_per_key(batch, key).repartition(buckets, *key)
+    kept = target.join(keyed.select(*key), on=key, how="left_anti")
+    return kept.select(*batch.columns).unionByName(keyed)
+
+
 def keyed_upsert(target: DataFrame, batch: DataFrame, key: list[str],
                  match_columns: list[str] | None = None) -> DataFrame:
     """The target after merging ``batch`` by ``key`` (whole-row replace, insert, no delete)."""

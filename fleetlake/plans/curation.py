@@ -35,7 +35,7 @@ from fleetlake.functions.audit import run_stamp
 from fleetlake.operators import quality
 from fleetlake.operators.cleaning import typed_prices
 from fleetlake.operators.inspection import profile, rejection_reasons
-from fleetlake.operators.upsert import keyed_upsert
+from fleetlake.operators.upsert import bucketed_upsert, keyed_upsert
 from fleetlake.session import new_run_dir
 from fleetlake.sources.landing import Landing
 from fleetlake.sources.storage import TableStore, path_exists, write_once
@@ -58,11 +58,22 @@ class CurationResult:
     silver_path: str | None = None
     silver_rows: int | None = None
     quarantine_rows: int = 0
+    new_keys: int | None = None
+    replaced_keys: int | None = None
 
 
 def curate(spark: SparkSession, landing: Landing, store: TableStore, contract: C.Contract,
-           run_time: datetime | None = None, source_entity: str | None = None) -> CurationResult:
-    """Run one curation of ``contract.entity`` (read from ``source_entity`` when given)."""
+           run_time: datetime | None = None, source_entity: str | None = None,
+           buckets: int | None = None) -> CurationResult:
+    """Run one curation of ``contract.entity`` (read from ``source_entity`` when given).
+
+    With ``buckets``, silver is merged into that many buckets by key, and the
+    result tells new keys from replaced ones.  The first such merge deals all
+    of silver into buckets; later ones shuffle only the batch.  The contract
+    must reject rows without a key.
+    """
+    if buckets and not contract.key_filled:
+        raise ValueError(f"rows of {contract.entity} may lack a key, so they can't be dealt into buckets")
     run_time = run_time or datetime.now(timezone.utc)
     entity = contract.entity
     raw = landing.read(spark, source_entity or entity, contract.schema)
@@ -86,9 +97,26 @@ def curate(spark: SparkSession, landing: Landing, store: TableStore, contract: C
                                       "processed_at", "error_timestamp", at=run_time)
         result.quarantine_rows = store.append_quarantine(rejected, entity)
 
+    def merge_into_buckets(batch: DataFrame) -> None:
+        key = list(contract.key)
+        staged = write_once(batch, f"{store.root}/staging/merge-{entity}/{uuid.uuid4().hex}")
+        batch = spark.read.schema(batch.schema).parquet(staged)
+        target, dealt = store.read_bucketed(SILVER, entity, key)
+        if target is None:
+            target = spark.createDataFrame([], batch.schema)
+        if dealt != buckets:
+            target = target.repartition(buckets, *key)
+        keys = batch.select(*key).distinct()
+        result.replaced_keys = keys.join(target.select(*key), key, "left_semi").count()
+        result.new_keys = keys.count() - result.replaced_keys
+        result.silver_path, result.silver_rows = store.write_version(
+            bucketed_upsert(target, batch, key, buckets), SILVER, entity, bucket_by=key, buckets=buckets)
+
     def write_silver() -> None:
         batch = quality.with_audit(quality.valid_rows(raw, contract),
                                    "processed_at", "fecha_carga", at=run_time)
+        if buckets:
+            return merge_into_buckets(batch)
         target = store.read(SILVER, entity)
         if target is None:
             silver = batch

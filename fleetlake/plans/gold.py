@@ -1,4 +1,4 @@
-"""Silver -> gold: the two wide tables, the SQL catalog entry and the full refresh."""
+"""Silver -> gold: the two wide tables, the SQL catalog entry, the full refresh and the daily one."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import contracts as C
 from fleetlake.operators import marts
-from fleetlake.plans.curation import curate, run_store, silver_or_empty
+from fleetlake.plans.curation import CurationResult, curate, run_store, silver_or_empty
 from fleetlake.plans.inputs import curated
 from fleetlake.sources.landing import Landing
 from fleetlake.sources.storage import TableStore
@@ -18,6 +18,8 @@ GOLD = "gold"
 SUMMARY_TABLE = "resumen_operativo"
 DEMAND_TABLE = "master_demanda_prediccion"
 REFRESH_ORDER = ("catalogo", "clientes", "pedidos", "entregas")
+#: Entities that get later drops, and the names these land under.
+DROPS = {"pedidos": "pedidos_novedades", "entregas": "entregas_novedades"}
 
 # The zone indicators asked through the SQL catalog by qualified table name.
 ZONE_KPIS_CATALOG_SQL = """
@@ -57,9 +59,10 @@ def _curated_store(spark: SparkSession, landing_dir: str, storage_root: str | No
                    entities: tuple[str, ...]) -> TableStore:
     """The run's storage, with silver of ``entities``: what is absent there is curated first."""
     store = run_store(spark, storage_root, label)
-    for entity in entities:
-        if store.latest("silver", entity) is None:
-            curate(spark, Landing(landing_dir), store, C.contract_for(entity))
+    absent = [entity for entity in entities if store.latest("silver", entity) is None]
+    # The entities are independent, so their curations run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+        list(pool.map(lambda entity: curate(spark, Landing(landing_dir), store, C.contract_for(entity)), absent))
     return store
 
 
@@ -111,13 +114,16 @@ def full_refresh_run(spark: SparkSession, landing: Landing, store: TableStore,
             silver_counts.append((f"silver_{entity}", result.silver_rows))
         if result.quarantine_rows:
             quarantine_counts.append((f"quarantine_{entity}", result.quarantine_rows))
-    # Both gold tables only read silver, so they are built as concurrent Spark jobs.
+    return silver_counts + quarantine_counts + _build_gold(spark, store)
+
+
+def _build_gold(spark: SparkSession, store: TableStore) -> list[tuple[str, int]]:
+    """Overwrite both gold tables from silver; they only read it, so they are built as concurrent Spark jobs."""
     with ThreadPoolExecutor(max_workers=2) as pool:
         summary = pool.submit(build_operations_summary, spark, store)
         demand = pool.submit(build_demand_features, spark, store)
         (_, summary_rows), (_, demand_rows) = summary.result(), demand.result()
-    return silver_counts + quarantine_counts + [
-        (f"gold_{SUMMARY_TABLE}", summary_rows), (f"gold_{DEMAND_TABLE}", demand_rows)]
+    return [(f"gold_{SUMMARY_TABLE}", summary_rows), (f"gold_{DEMAND_TABLE}", demand_rows)]
 
 
 def full_refresh(spark: SparkSession, landing_dir: str, storage_root: str | None = None) -> DataFrame:
@@ -127,6 +133,44 @@ def full_refresh(spark: SparkSession, landing_dir: str, storage_root: str | None
     return spark.createDataFrame(counts, "tabla string, filas bigint")
 
 
+def incremental_refresh_run(spark: SparkSession, landing: Landing, store: TableStore, run_time: datetime | None = None,
+                            buckets: int | None = None) -> list[CurationResult]:
+    """Merge the later order and delivery drops into silver, then rebuild both gold tables.
+
+    Storage without gold tables gets a full refresh first.  Gold is rebuilt
+    only after both merges succeeded.  A run that was stopped can be repeated:
+    merges replace whole rows by key, so keys that the stopped run had merged
+    already count as replaced and occur once.  Silver is kept in ``buckets``
+    by key (default: the session's number of shuffle partitions when it is
+    first dealt), so that a daily merge shuffles the drop alone.
+    """
+    run_time = run_time or datetime.now(timezone.utc)
+    if store.latest(GOLD, SUMMARY_TABLE) is None or store.latest(GOLD, DEMAND_TABLE) is None:
+        full_refresh_run(spark, landing, store, run_time)
+
+    def merge(entity: str) -> CurationResult:
+        contract = C.contract_for(entity)
+        _, dealt = store.read_bucketed("silver", entity, list(contract.key))
+        parts = buckets or dealt or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return curate(spark, landing, store, contract, run_time, source_entity=DROPS[entity], buckets=parts)
+
+    # The two drops go to different tables, so they are merged as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(DROPS)) as pool:
+        merged = list(pool.map(merge, DROPS))
+    _build_gold(spark, store)
+    return merged
+
+
+def incremental_refresh(spark: SparkSession, landing_dir: str, storage_root: str | None = None) -> DataFrame:
+    """Daily refresh from the later drops: per entity the rows read and rejected, and what changed in silver."""
+    store = run_store(spark, storage_root, "incremental-refresh")
+    merged = incremental_refresh_run(spark, Landing(landing_dir), store)
+    rows = [(r.entity, r.rows_read, r.rows_rejected, r.new_keys or 0, r.replaced_keys or 0,
+             r.silver_rows if r.silver_rows is not None else _silver(spark, store, r.entity).count()) for r in merged]
+    return spark.createDataFrame(rows, "entidad string, filas_leidas bigint, filas_rechazadas bigint, "
+                                       "claves_nuevas bigint, claves_reemplazadas bigint, filas_silver bigint")
+
+
 def registered_zone_kpis(spark: SparkSession, landing_dir: str,
                          storage_root: str | None = None, database: str = "gold_db") -> DataFrame:
     """Write the gold summary, register it in the catalog and ask the zone KPIs in SQL.

@@ -4,12 +4,15 @@ Without a table format, a table here is a folder of versions::
 
     <root>/<layer>/<name>/v00000001/   part files + _SUCCESS
     <root>/<layer>/<name>/v00000002/   ...
+    <root>/<layer>/<name>/v00000003-64-buckets/
 
 Every overwrite or merge writes the next version; readers take the newest
 version that has Spark's ``_SUCCESS`` commit marker.  A write that fails
 midway leaves an uncommitted folder that readers skip, so the table stays
 readable, and a merge never has to overwrite the files it is reading.  Old
-versions are kept (retention is left to the operator of the storage).
+versions are kept (retention is left to the operator of the storage).  A
+version may be dealt into buckets by a key, so that joins by this key read it
+without a shuffle; the number of buckets stands in the folder's name.
 The quarantine is an append-only Parquet folder and reports are JSON folders
 named by run stamp.  Listing uses the Hadoop FileSystem of the session, so
 the same code works on local disk, HDFS or object stores.
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})(?:-(\d+)-buckets)?$")
 
 
 class SchemaMismatch(ValueError):
@@ -81,18 +84,15 @@ class TableStore:
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _versions(self, layer: str, name: str) -> list[int]:
-        found = []
-        for child in list_children(self.spark, self.table_dir(layer, name)):
-            m = _VERSION.match(child)
-            if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
+    def _versions(self, layer: str, name: str) -> list[tuple[int, str]]:
+        """Number and folder name of every version, committed or not."""
+        children = list_children(self.spark, self.table_dir(layer, name))
+        return sorted((int(m.group(1)), m.group(0)) for m in map(_VERSION.match, children) if m)
 
     def latest(self, layer: str, name: str) -> str | None:
         """Path of the newest committed version, or None for a table never written."""
-        for v in reversed(self._versions(layer, name)):
-            path = f"{self.table_dir(layer, name)}/v{v:08d}"
+        for _, folder in reversed(self._versions(layer, name)):
+            path = f"{self.table_dir(layer, name)}/{folder}"
             if path_exists(self.spark, f"{path}/_SUCCESS"):
                 return path
         return None
@@ -101,15 +101,44 @@ class TableStore:
         path = self.latest(layer, name)
         return self.spark.read.parquet(path) if path else None
 
-    def write_version(self, df: DataFrame, layer: str, name: str,
-                      partition_by: list[str] | None = None) -> tuple[str, int]:
-        """Write ``df`` as the next version; return its path and row count."""
+    def read_bucketed(self, layer: str, name: str, key: list[str]) -> tuple[DataFrame | None, int | None]:
+        """The newest version and its number of buckets by ``key``; None for a version without buckets.
+
+        Spark learns about buckets from its catalog only.  The entry made here
+        is dropped again as soon as the table is resolved.
+        """
+        path = self.latest(layer, name)
+        buckets = _VERSION.match(path.rsplit("/", 1)[1]).group(2) if path else None
+        if buckets is None:
+            return self.read(layer, name), None
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(path).schema)
+        entry = f"fleetlake_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet CLUSTERED BY ({', '.join(key)}) "
+                       f"INTO {buckets} BUCKETS LOCATION '{path}'")
+        try:
+            return self.spark.table(entry), int(buckets)
+        finally:
+            self.spark.sql(f"DROP TABLE {entry}")
+
+    def write_version(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
+                      bucket_by: list[str] | None = None, buckets: int | None = None) -> tuple[str, int]:
+        """Write ``df`` as the next version; return its path and row count.
+
+        With ``buckets``, rows should already be partitioned by ``bucket_by``
+        into that many parts, else every task writes a file for each bucket.
+        """
         versions = self._versions(layer, name)
-        nxt = (versions[-1] + 1) if versions else 1
-        path = f"{self.table_dir(layer, name)}/v{nxt:08d}"
+        nxt = (versions[-1][0] + 1) if versions else 1
+        path = f"{self.table_dir(layer, name)}/v{nxt:08d}" + (f"-{buckets}-buckets" if buckets else "")
 
         def _write(frame: DataFrame) -> None:
             w = frame.write.mode("errorifexists")
+            if buckets:
+                entry = f"fleetlake_{uuid.uuid4().hex}"
+                w.format("parquet").bucketBy(buckets, *bucket_by).option("path", path).saveAsTable(entry)
+                # The entry names an outside folder, so dropping it leaves the files.
+                self.spark.sql(f"DROP TABLE {entry}")
+                return
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.parquet(path)
