@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.plans import curation, feed, gold, reports
+from fleetlake.plans import curation, feed, gold, reload, reports
 from fleetlake.session import build_session, scale_conf
 from fleetlake.sources.inventory import landing_files
 from fleetlake.streaming import jobs as streams
@@ -33,8 +33,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "typed_catalog", "quarantine_profile", "quarantine_reasons")},
     **{name: getattr(gold, name) for name in (
         "full_refresh", "incremental_refresh", "registered_zone_kpis", "operations_summary", "demand_features")},
+    "quarantine_reload": reload.quarantine_reload,
     **{name: getattr(feed, name) for name in (
-        "medicine_feed", "medicine_feed_replay", "landing_inventory")},
+        "medicine_feed", "medicine_feed_replay", "medicine_topic_ingest", "landing_inventory")},
     **{name: getattr(streams, name) for name in (
         "orders_stream_curation", "sensors_stream_curation", "hourly_critical_readings")},
     **{name: getattr(reports, name) for name in (

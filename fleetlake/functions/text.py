@@ -10,6 +10,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,19 @@ def date_from_text(c: Column | str) -> Column:
 def weekend_flag(day: Column | str) -> Column:
     """True on Saturday and Sunday, false on other days, NULL for a NULL date."""
     return F.dayofweek(_col(day)).isin(1, 7)
+
+
+def listed_spelling(c: Column | str, listed: tuple[str, ...]) -> Column:
+    """The listed value that text spells, else NULL.
+
+    Outer white space, letter case and whether accents are composed make no
+    difference, and space, hyphen and underscore count as one character.
+    """
+    def plain(value: str) -> str:
+        return unicodedata.normalize("NFC", value).lower().replace("-", " ").replace("_", " ")
+
+    text = F.translate(F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")), "-_", "  ")
+    # Only letters of listed values can matter, so only these are composed.
+    for letter in sorted({x for value in listed for x in plain(value) if unicodedata.normalize("NFD", x) != x}):
+        text = F.replace(text, F.lit(unicodedata.normalize("NFD", letter)), F.lit(letter))
+    return F.coalesce(*(F.when(text == plain(value), F.lit(value)) for value in listed))

@@ -7,9 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.contracts import MEDICINES_SCHEMA
 from fleetlake.session import new_run_dir
 from fleetlake.sources.extract import JdbcSource, read_columns
 from fleetlake.sources.inventory import landing_files
+from fleetlake.sources.storage import write_once
+from fleetlake.streaming.ingest import landed_rows, start_ingest, topic_stream
 from fleetlake.streaming.publish import (
     MEDICINE_COLUMNS,
     MEDICINE_TOPIC,
@@ -57,6 +60,23 @@ def medicine_feed_replay(spark: SparkSession, landing_dir: str, storage_root: st
     return sent_messages(spark, run.target, sink_format)
 
 
+def medicine_topic_ingest(spark: SparkSession, landing_dir: str, storage_root: str | None = None,
+                          messages: str | None = None, source_format: str = "parquet",
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the medicine topic as a stream until it is drained, and return the typed table landed so far.
+
+    ``messages`` names the topic's message files, or the brokers with
+    ``source_format="kafka"``.  Without it, the feed publishes the medicine
+    table once below ``storage_root``.  Messages that can't be read are
+    quarantined (:func:`fleetlake.streaming.ingest.unreadable_messages`).
+    """
+    root = storage_root or new_run_dir(spark, "medicine-ingest")
+    source = messages or write_once(to_messages(_medicines(spark, landing_dir, None), MEDICINE_TOPIC), f"{root}/topic")
+    stream = topic_stream(spark, MEDICINE_TOPIC, source, source_format, max_files_per_trigger)
+    start_ingest(stream, MEDICINES_SCHEMA, root).awaitTermination()
+    return landed_rows(spark, root, MEDICINES_SCHEMA)
+
+
 LANDING_ENTITIES = ("catalogo", "clientes", "pedidos", "entregas", "sensores")
 
 

@@ -133,6 +133,12 @@ def full_refresh(spark: SparkSession, landing_dir: str, storage_root: str | None
     return spark.createDataFrame(counts, "tabla string, filas bigint")
 
 
+def refresh_if_empty(spark: SparkSession, landing: Landing, store: TableStore, run_time: datetime | None = None) -> None:
+    """Run a full refresh unless one has already finished in this storage."""
+    if store.latest(GOLD, SUMMARY_TABLE) is None or store.latest(GOLD, DEMAND_TABLE) is None:
+        full_refresh_run(spark, landing, store, run_time)
+
+
 def incremental_refresh_run(spark: SparkSession, landing: Landing, store: TableStore, run_time: datetime | None = None,
                             buckets: int | None = None) -> list[CurationResult]:
     """Merge the later order and delivery drops into silver, then rebuild both gold tables.
@@ -145,8 +151,7 @@ def incremental_refresh_run(spark: SparkSession, landing: Landing, store: TableS
     first dealt), so that a daily merge shuffles the drop alone.
     """
     run_time = run_time or datetime.now(timezone.utc)
-    if store.latest(GOLD, SUMMARY_TABLE) is None or store.latest(GOLD, DEMAND_TABLE) is None:
-        full_refresh_run(spark, landing, store, run_time)
+    refresh_if_empty(spark, landing, store, run_time)
 
     def merge(entity: str) -> CurationResult:
         contract = C.contract_for(entity)
