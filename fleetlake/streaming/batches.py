@@ -20,14 +20,16 @@ def _batch_dir(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
 
-def write_batch_once(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch_once(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> str:
     """Write one micro-batch output (in file format ``fmt``) unless an earlier attempt
-    already committed it."""
+    already committed it; returns the committed folder."""
     spark = df.sparkSession
     batch_dir = _batch_dir(base, batch_id)
-    if committed_attempt(spark, batch_dir) is not None:
-        return
-    df.write.mode("errorifexists").format(fmt).save(f"{batch_dir}/attempt={uuid.uuid4().hex}")
+    done = committed_attempt(spark, batch_dir)
+    if done is None:
+        done = f"{batch_dir}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").format(fmt).save(done)
+    return done
 
 
 def committed_batches(spark: SparkSession, base: str) -> list[tuple[int, str]]:
