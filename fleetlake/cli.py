@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.plans import curation, feed, gold, reload, reports
+from fleetlake.plans import curation, feed, gold, loads, reload, reports
 from fleetlake.session import build_session, scale_conf
 from fleetlake.sources.inventory import landing_files
 from fleetlake.streaming import jobs as streams
@@ -34,10 +34,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     **{name: getattr(gold, name) for name in (
         "full_refresh", "incremental_refresh", "registered_zone_kpis", "operations_summary", "demand_features")},
     "quarantine_reload": reload.quarantine_reload,
+    "order_amount_drift": loads.order_amount_drift,
     **{name: getattr(feed, name) for name in (
         "medicine_feed", "medicine_feed_replay", "medicine_topic_ingest", "landing_inventory")},
     **{name: getattr(streams, name) for name in (
-        "orders_stream_curation", "sensors_stream_curation", "hourly_critical_readings")},
+        "orders_stream_curation", "sensors_stream_curation", "hourly_critical_readings",
+        "orders_awaiting_delivery")},
     **{name: getattr(reports, name) for name in (
         "zone_kpis", "monthly_zone_kpis",
         "top_drivers", "driver_totals", "driver_on_time", "driver_delay",
@@ -53,7 +55,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "reading_anomalies", "stale_deliveries", "position_jumps",
         "delivery_punctuality_by_zone", "customer_activity", "zone_demand_backtest",
         "product_category_mix_by_zone", "delivery_days_by_service",
-        "vehicle_temperature_excursion_minutes", "cold_chain_handovers")},
+        "vehicle_temperature_excursion_minutes", "cold_chain_handovers", "vehicle_trips",
+        "candidate_references")},
 }
 
 

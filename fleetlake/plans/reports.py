@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlake import contracts as C
 from fleetlake.functions.audit import run_stamp
 from fleetlake.functions.text import number_from_text, timestamp_from_text
-from fleetlake.operators import kpis, marts, quality, telemetry
+from fleetlake.operators import kpis, marts, quality, references, telemetry
 from fleetlake.operators.dictionary import apply_dictionary_types
 from fleetlake.operators.forecast import backtest, daily_orders, forecast_from_daily
 from fleetlake.plans.gold import DEMAND_TABLE, GOLD, SUMMARY_TABLE
@@ -397,3 +397,16 @@ def cold_chain_handovers(spark: SparkSession, landing_dir: str,
     """What the vehicle's sensor last reported before each perishable or medicine order was handed over."""
     handovers = marts.cold_handovers(*(curated(spark, landing_dir, e, storage_root) for e in ("pedidos", "catalogo", "entregas")))
     return telemetry.last_readings(handovers, curated(spark, landing_dir, "sensores", storage_root))
+
+
+def vehicle_trips(spark: SparkSession, landing_dir: str, storage_root: str | None = None, pause_seconds: int = 1800) -> DataFrame:
+    """Each vehicle's trips, with their length and top cargo temperature."""
+    return telemetry.vehicle_trips(curated(spark, landing_dir, "sensores", storage_root), pause_seconds)
+
+
+REFERENCE_TABLES = ("catalogo", "clientes", "pedidos", "entregas", "sensores", "medicamentos")
+
+
+def candidate_references(spark: SparkSession, landing_dir: str, minimum: float = 95) -> DataFrame:
+    """Which text columns of the landing tables seem to refer to which others."""
+    return references.candidate_references({name: raw(spark, landing_dir, name) for name in REFERENCE_TABLES}, minimum)
