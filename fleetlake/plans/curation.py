@@ -15,7 +15,9 @@ One curation run of an entity:
 All audit columns of a run carry one run time.  Silver writes go to a new
 version folder, so a failed merge leaves the previous version readable.  Text
 (CSV) landing files are first staged once as Parquet in the run's storage, so
-the three passes over the input do not parse the text three times.
+the three passes over the input do not parse the text three times.  Damaged
+records in them go to a quarantine of their own, with their text; they are no
+rows, so neither rules nor counts see them.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ from fleetlake.operators.cleaning import typed_prices
 from fleetlake.operators.inspection import profile, rejection_reasons
 from fleetlake.operators.upsert import bucketed_upsert, keyed_upsert
 from fleetlake.session import new_run_dir
-from fleetlake.sources.landing import Landing
+from fleetlake.sources.landing import DAMAGED, Landing
 from fleetlake.sources.storage import TableStore, path_exists, write_once
 
 SILVER = "silver"
@@ -58,6 +60,7 @@ class CurationResult:
     silver_path: str | None = None
     silver_rows: int | None = None
     quarantine_rows: int = 0
+    damaged_records: int = 0
     new_keys: int | None = None
     replaced_keys: int | None = None
 
@@ -76,16 +79,23 @@ def curate(spark: SparkSession, landing: Landing, store: TableStore, contract: C
         raise ValueError(f"rows of {contract.entity} may lack a key, so they can't be dealt into buckets")
     run_time = run_time or datetime.now(timezone.utc)
     entity = contract.entity
-    raw = landing.read(spark, source_entity or entity, contract.schema)
-    if landing.format != "parquet":
-        # Text landing files are parsed once into Parquet; the three passes below read that.
-        staged = write_once(raw, f"{store.root}/staging/{source_entity or entity}/"
-                                 f"{run_stamp(run_time)}-{uuid.uuid4().hex[:8]}")
-        raw = spark.read.schema(contract.schema).parquet(staged)
+    damaged = None
+    if landing.format == "parquet":
+        raw = landing.read(spark, source_entity or entity, contract.schema)
+    else:
+        # Text landing files are parsed once into Parquet; the passes below read that.
+        records = landing.read_records(spark, source_entity or entity, contract.schema)
+        staged = spark.read.schema(records.schema).parquet(write_once(
+            records, f"{store.root}/staging/{source_entity or entity}/{run_stamp(run_time)}-{uuid.uuid4().hex[:8]}"))
+        raw = staged.where(F.col(DAMAGED).isNull()).select(*contract.columns)
+        damaged = staged.where(F.col(DAMAGED).isNotNull()).select(DAMAGED)
 
     metrics_df = quality.contract_metrics(raw, contract)
     metrics = metrics_df.collect()[0]
     result = CurationResult(entity, run_time, metrics["n"], metrics["rejected"], metrics["passing"])
+    if damaged is not None and not damaged.isEmpty():
+        result.damaged_records = store.append_quarantine(
+            quality.with_audit(damaged, "processed_at", "error_timestamp", at=run_time), entity, "damaged")
     # The report is built from the one collected metrics row; it never blocks the load.
     result.report = quality.report_from_metrics(
         spark.createDataFrame([metrics], metrics_df.schema), contract)
@@ -156,13 +166,18 @@ def run_store(spark: SparkSession, storage_root: str | None, label: str) -> Tabl
     return TableStore(spark, storage_root or new_run_dir(spark, label))
 
 
-def _curate_job(spark: SparkSession, landing_dir: str, entity: str,
-                storage_root: str | None) -> DataFrame:
+def curate_from(spark: SparkSession, landing: Landing, entity: str, storage_root: str | None = None) -> DataFrame:
+    """Curate one entity from landing files of any format and return its silver table."""
     store = run_store(spark, storage_root, f"curate-{entity}")
-    curate(spark, Landing(landing_dir), store, C.contract_for(entity))
+    curate(spark, landing, store, C.contract_for(entity))
     return silver_or_empty(spark, store, C.contract_for(entity))
 
 
+def _curate_job(spark: SparkSession, landing_dir: str, entity: str,
+                storage_root: str | None) -> DataFrame:
+    return curate_from(spark, Landing(landing_dir), entity, storage_root)
+
+
 def with_timestamps(schema: StructType, *names: str) -> StructType:
     """A new schema: ``schema`` followed by timestamp columns (the input is left untouched)."""
     return StructType(list(schema.fields) + [StructField(n, TimestampType(), True) for n in names])

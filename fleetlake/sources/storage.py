@@ -158,11 +158,12 @@ class TableStore:
         return self.write_version(df, layer, name)
 
     # --- quarantine and reports -------------------------------------------------------
-    def quarantine_dir(self, entity: str) -> str:
-        return f"{self.root}/quarantine/{entity}/{entity}_errors"
+    def quarantine_dir(self, entity: str, kind: str = "errors") -> str:
+        """Rejected rows are kept as ``errors``, records that can't be read as ``damaged``."""
+        return f"{self.root}/quarantine/{entity}/{entity}_{kind}"
 
-    def append_quarantine(self, rows: DataFrame, entity: str) -> int:
-        return write_counted(rows, lambda f: f.write.mode("append").parquet(self.quarantine_dir(entity)))
+    def append_quarantine(self, rows: DataFrame, entity: str, kind: str = "errors") -> int:
+        return write_counted(rows, lambda f: f.write.mode("append").parquet(self.quarantine_dir(entity, kind)))
 
     def report_dir(self, entity: str, stamp: str) -> str:
         """A report folder for one run; a second run in the same second gets a suffix."""

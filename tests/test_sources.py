@@ -4,8 +4,10 @@ import json
 
 from fleetlake import contracts as C
 from fleetlake.operators import quality
+from fleetlake.plans.curation import curate
 from fleetlake.sources.inventory import landing_files
 from fleetlake.sources.landing import Landing
+from fleetlake.sources.storage import TableStore
 
 
 def test_csv_binds_by_position_with_fixed_schema(spark, tmp_path):
@@ -61,3 +63,21 @@ def test_inventory_lists_files_without_reading_them(spark, data_root):
     names = sorted(r.archivo for r in files.collect())
     assert names == ["pedidos.parquet", "pedidos_novedades.parquet"]
     assert all(r.bytes > 0 for r in files.collect())
+
+
+def test_damaged_csv_records_are_quarantined_with_their_text(spark, tmp_path):
+    # Made-up records; the second and last are too short and too long, the third has an amount that is no number.
+    folder = tmp_path / "landing" / "pedidos.csv"
+    folder.mkdir(parents=True)
+    damaged = ["O2,C", 'O3,C,P," x",12x,CREADO', 'O3,C,P," x",12x,CREADO', "O8,C,P,2024-01-01,1,CREADO,more"]
+    (folder / "a.csv").write_text("\n".join([
+        "id_pedido,id_cliente,id_producto,fecha,monto,estado", 'O1,"C, ""1""\nb"," P ",2024-01-01,5,CREADO', *damaged[:3],
+        'O4,C,P,,,""', 'O5,"",P,2024-01-01,5,CREADO', 'O1,"C, ""1""\nb"," P ",2024-01-01,5.0,CREADO', damaged[3]]) + "\n")
+    store = TableStore(spark, str(tmp_path / "store"))
+    landing = Landing(str(tmp_path / "landing"), format="csv", options={"multiLine": "true", "escape": '"'})
+    result = curate(spark, landing, store, C.ORDERS)
+    silver = {tuple(r) for r in store.read("silver", "pedidos").select(*C.ORDERS.columns).collect()}
+    assert silver == {("O1", 'C, "1"\nb', " P ", "2024-01-01", 5.0, "CREADO"), ("O4", "C", "P", None, None, None)}
+    kept = spark.read.parquet(store.quarantine_dir("pedidos", "damaged"))
+    assert sorted(r.registro_original for r in kept.collect()) == sorted(damaged) and result.damaged_records == 4
+    assert [r.id_pedido for r in spark.read.parquet(store.quarantine_dir("pedidos")).collect()] == ["O5"]
