@@ -23,13 +23,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.chunks import ChunkEncoder
+from fleetlake.llm.chunks import SLICE_BYTES, ChunkEncoder
 from fleetlake.llm.words import slices
 
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A word takes up to one round per byte; longer unbroken runs are merged with a heap instead.
 LONGEST_IN_QUERY = 1_000
+#: Ids that one query decodes.
+IDS_AT_ONCE = 1_000_000
 
 _ENCODE = """
 WITH RECURSIVE step AS (
@@ -153,13 +155,15 @@ class BytePairCodec:
         return self._chunks.encode(texts)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        """Bytes of each run of ids."""
-        found = self._rows(_DECODE, "ids", {"doc": np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)),
-                                            "pos": np.arange(len(ids)), "token": ids.astype(np.int64)})
-        texts = [b""] * (len(bounds) - 1)
-        for doc, letters in zip(found.column("doc").to_pylist(), found.column("letters").to_pylist()):
-            texts[doc] = letters.encode("utf-16-le")[::2]
-        return texts
+        """Bytes of each run of ids.  A long run is decoded in parts, so that a query's memory doesn't grow with it."""
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        texts: list[list[bytes]] = [[] for _ in bounds[1:]]
+        for k in range(0, len(ids), IDS_AT_ONCE):
+            some = slice(k, k + IDS_AT_ONCE)
+            found = self._rows(_DECODE, "ids", {"doc": owner[some], "pos": np.arange(len(ids[some])), "token": ids[some].astype(np.int64)})
+            for doc, letters in zip(found.column("doc").to_pylist(), found.column("letters").to_pylist()):
+                texts[doc].append(letters.encode("utf-16-le")[::2])
+        return [b"".join(parts) for parts in texts]
 
 
 @lru_cache(maxsize=1)
@@ -185,7 +189,7 @@ def encode(docs: DataFrame, rank_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, bounds = codec.encode(part.column("text"))
                 column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "token_ids"])
@@ -228,7 +232,7 @@ def round_trip_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, bounds = codec.encode(part.column("text"))
                 texts = codec.decode(ids, bounds)
                 yield pa.RecordBatch.from_arrays(

@@ -15,8 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Chunks whose ids are remembered between batches, about 200 MB.
-REMEMBERED = 1_000_000
+#: Bytes of text per slice: the more, the fewer chunks are looked up again.
+SLICE_BYTES = 8 << 20
+#: Bytes that chunks and their ids may take when they are remembered between slices.
+REMEMBERED_BYTES = 200 << 20
+#: Bytes that Python needs for a remembered chunk besides its text and ids.
+_OVERHEAD = 150
 #: Chunks that are encoded in one call.
 AT_ONCE = 50_000
 
@@ -40,16 +44,24 @@ class ChunkEncoder:
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self._encode_new = encode_new
-        self._known: dict[str, bytes] = {}
+        #: By what stands before a chunk in its text: a blank, or nothing.
+        self._known: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
+        self._size = 0
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = [c for c in dict.fromkeys(chunks) if c not in self._known]
+    def _look_up(self, chunks: list[str], before: str) -> list[bytes]:
+        """Ids of different chunks, each with ``before`` in front of it."""
+        known = self._known[before]
+        if self._size > REMEMBERED_BYTES:
+            for chunks_and_ids in self._known.values():
+                chunks_and_ids.clear()
+            self._size = 0
+        new = [c for c in chunks if c not in known]
         for k in range(0, len(new), AT_ONCE):
             part = new[k:k + AT_ONCE]
-            self._known.update(zip(part, self._encode_new(part)))
-        return [self._known[c] for c in chunks]
+            ids = self._encode_new([before + c for c in part])
+            known.update(zip(part, ids))
+            self._size += sum(map(len, part)) + sum(map(len, ids)) + _OVERHEAD * len(part)
+        return list(map(known.__getitem__, chunks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end and the n + 1 bounds between texts; null counts as empty."""
@@ -61,7 +73,7 @@ class ChunkEncoder:
         coded, opening = flat.dictionary_encode(), flat.take(pa.array(bounds[:-1])).dictionary_encode()
         codes = coded.indices.to_numpy().copy()
         codes[bounds[:-1]] = len(coded.dictionary) + opening.indices.to_numpy()
-        found = self._look_up([f" {c}" for c in coded.dictionary.to_pylist()] + opening.dictionary.to_pylist())
+        found = self._look_up(coded.dictionary.to_pylist(), " ") + self._look_up(opening.dictionary.to_pylist(), "")
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)])),
                                             pa.array(np.frombuffer(b"".join(found), np.uint32)))

@@ -112,13 +112,17 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     is null).
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    given = (docs.join(_following(docs), F.col("doc_id") == F.col("giver"))
+    # Both joins need the texts by doc_id and use the same exchange of them.
+    named, nameless = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
+    given = (named.join(_following(docs), F.col("doc_id") == F.col("giver"))
              .select("taker", F.struct(F.substring("text", F.lit(1), F.col("wanted")).alias("opening"),
                                        fingerprint(F.col("text")).alias("vector")).alias("next"))
              .groupBy("taker").agg(F.max("next").alias("next")))
+    followed = named.join(given, F.col("doc_id") == F.col("taker")).select("doc_id", "text", "next").unionByName(
+        nameless.select("doc_id", "text", F.lit(None).cast(given.schema["next"].dataType).alias("next")))
     length = F.length("text")
     kept = F.substring("text", F.lit(1), (length - F.floor(length / 3)).cast("int"))
-    paired = docs.join(given, F.col("doc_id") == F.col("taker"), "left").select(
+    paired = followed.select(
         "doc_id", length.cast("long").alias("n_chars"), F.concat(kept, F.coalesce("next.opening", F.lit(""))).alias("edited"),
         fingerprint(F.col("text")).alias("own"), F.col("next.vector").alias("next"))
     return (paired.withColumn("changed", fingerprint(F.col("edited")))

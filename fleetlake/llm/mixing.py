@@ -14,11 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.groups import attach
+from fleetlake.llm.tables import saved
+
 #: Slices of each source's ranking.  The one that holds the cut is ordered in one task.
 SLICES = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _named(source: str) -> Column:
+    """The source as a key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("named_source")
+
+
 def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
@@ -45,14 +53,17 @@ def source_targets(rows: DataFrame, weights: tuple[float, ...], share: float, mo
 
 
 def allocate_copies(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                    preference: str | None = None, seed: int = 17) -> DataFrame:
+                    preference: str | None = None, seed: int = 17, mark: str | None = None) -> DataFrame:
     """Add source_size, target and copies (how often the mix takes the document).
 
-    ``rows`` needs doc_id, source and size (words, not null), and is read
-    three times.  ``preference`` may name a column of positive numbers that
-    multiply a document's odds to be in the sample; null counts as 1.  The
-    random numbers depend on doc_id and ``seed`` alone, so reruns agree.  A
-    document without words may be taken but adds none.
+    ``rows`` needs doc_id, source and size (words, not null).  It is read
+    several times, so it should be a stored table.  ``preference`` may name a
+    column of positive numbers that multiply a document's odds to be in the
+    sample; null counts as 1.  The random numbers depend on doc_id and
+    ``seed`` alone, so reruns agree; where ids are missing or repeated,
+    ``mark`` may name a column that tells such rows apart.  Rows that still
+    have the same number are taken in their stored order.  A document without
+    words may be taken but adds none.
     """
     targets = source_targets(rows, weights, share, most)
     factor = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -60,11 +71,12 @@ def allocate_copies(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
                .withColumn("part", F.greatest(factor - F.col("whole"), F.lit(0.0)))
                .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size")))
 
-    chance = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
+    numbers = F.xxhash64("doc_id", F.lit(seed), *([mark] if mark else []))
+    chance = (F.shiftrightunsigned(numbers, 11) + 0.5) / F.lit(float(1 << 53))
     liking = F.coalesce(F.col(preference).cast("double"), F.lit(1.0)) if preference else F.lit(1.0)
     # Within a source the common factor part / (1 - part) of the inclusion odds doesn't change the order.
-    turn = chance / (1 - chance) / liking
-    ranked = rows.withColumn("turn", turn).withColumn("slice", F.floor(SLICES * (1 - 1 / (1 + F.col("turn")))))
+    ranked = (rows.withColumn("turn", F.struct((chance / (1 - chance) / liking).alias("odds"), F.monotonically_increasing_id().alias("row")))
+              .withColumn("slice", F.floor(SLICES * (1 - 1 / (1 + F.col("turn.odds"))))))
 
     slices = (ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"))
               .withColumn("before", F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")))
@@ -81,7 +93,9 @@ def allocate_copies(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
              .select(F.col("t.source").alias("of"), "source_size", "target", "whole", "last", "cut_slice"))
     sampled = (F.col("slice") < F.col("cut_slice")) | ((F.col("slice") == F.col("cut_slice")) & (F.col("turn") <= F.col("last")))
     names = [c for c in rows.columns if c not in ("source_size", "target", "copies")]
-    return (ranked.select(*names, "turn", "slice").join(facts, F.col("source").eqNullSafe(F.col("of")))
+    # A source may hold most rows, so those of large sources stay where they are and get its facts by broadcast.
+    facts = saved(facts.select(_named("of"), "source_size", "target", "whole", "last", "cut_slice"), "source-targets")
+    return (attach(ranked.select(_named("source"), *names, "turn", "slice"), facts, "named_source")
             .select(*names, "source_size", "target",
                     (F.col("whole") + F.coalesce(sampled.cast("long"), F.lit(0))).alias("copies")))
 
@@ -89,6 +103,6 @@ def allocate_copies(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its own columns only."""
     own = docs.columns
-    packed = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*own).alias("document"))
-    return (allocate_copies(packed, **settings)
+    packed = docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("mark"), F.struct(*own).alias("document"))
+    return (allocate_copies(packed, mark="mark", **settings)
             .select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("document.*"))

@@ -25,11 +25,11 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlake.llm.chunks import ChunkEncoder
+from fleetlake.llm.chunks import SLICE_BYTES, ChunkEncoder
 from fleetlake.llm.tables import saved
 from fleetlake.llm.words import slices
 
@@ -93,7 +93,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         encoder, compressor = _encoder(tokenizer.value), zstandard.ZstdCompressor(level=1)
         table, at = [], 0
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, bounds = encoder.encode(part.column("text"))
                 found = []
                 for doc_id, a, b in zip(part.column("doc_id").to_pylist(), bounds, bounds[1:]):
@@ -111,6 +111,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
      .select(F.col("value").cast("string")).write.option("lineSep", _GAP.decode("ascii")).text(path))
 
 
+def _part_number(path: str) -> Column:
+    return F.regexp_extract(path, r"part-([0-9]+)[^/]*$", 1).cast("long")
+
+
 def _contents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
 
@@ -151,8 +155,9 @@ def document_positions(spark: SparkSession, path: str) -> DataFrame:
 
     found = saved(_contents(spark, path).mapInArrow(
         run, "path string, doc_id long, within long, n_tokens long, ids_crc32 long"), "token-positions")
-    # One row per file: few enough for a single ordered window.
+    # One row per file: few enough for a single ordered window.  Part numbers outgrow their five digits,
+    # so files go by the number itself.
     before = (found.groupBy("path").agg(F.sum("n_tokens").alias("n"))
-              .select("path", (F.sum("n").over(Window.orderBy("path")) - F.col("n")).alias("before")))
+              .select("path", (F.sum("n").over(Window.orderBy(_part_number("path"))) - F.col("n")).alias("before")))
     return found.join(before, "path").select("doc_id", (F.col("before") + F.col("within")).alias("start"),
                                              "n_tokens", "ids_crc32")

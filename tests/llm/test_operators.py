@@ -5,15 +5,18 @@ All texts, turns and vectors here are made up for the tests.
 
 import base64
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fleetlake.llm import bpe, fingerprint, mixing, mixture, neardup, quality, sharding, token_files, topk
@@ -157,6 +160,24 @@ def test_mix_meets_its_targets(spark):
         assert own[0].target <= 2 * own[0].source_size and max(r.copies for r in own) <= 2
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_mix_meets_its_targets_without_ids(spark, tmp_path, doc_id):
+    rows = [(doc_id, f"{'word ' * 9}{i % 500}", "a") for i in range(2000)] + [(i, "one two three", "b") for i in range(4000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    taken = dict(mixing.mixed_documents(docs).groupBy("source").agg(F.sum(mixing.word_count("text"))).collect())
+    targets = {r.source: r.target for r in mixing.source_targets(
+        docs.select("source", mixing.word_count("text").alias("size")), (5, 2, 1), 1.5, 2.0).collect()}
+    assert all(abs(taken[s] - targets[s]) <= 10 for s in ("a", "b"))
+
+
+def test_very_long_texts_round_trip(spark):
+    path = _tokenizer("byte_bpe_50k.tiktoken")
+    text = " ".join(f"{a}{i}" for i in range(300_000) for a in ("wort", "é"))
+    row = bpe.round_trip_digests(spark.createDataFrame([(1, text * 3)], "doc_id long, text string"), path).first()
+    assert row.decoded_sha256 == hashlib.sha256((text * 3).encode()).hexdigest()
+
+
 def test_mixed_documents_keep_their_columns(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
@@ -175,10 +196,20 @@ def test_shards_are_contiguous_and_balanced(docs, texts):
 def test_text_scores(docs, texts):
     rows = {r.doc_id: r for r in mixture.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
     words = [(t or "").lower().split() + [""] for t in texts]
-    known = {w for i, own in enumerate(words) if i % 5 != 1 for w in own}
+    counts = Counter(w for i, own in enumerate(words) if i % 5 != 1 for w in own)
+    known, total = set(counts), sum(counts.values())
     for i, own in enumerate(words):
         assert (rows[i].n_tokens, rows[i].n_known) == (len(own), sum(w in known for w in own))
-        assert rows[i].score < 0 and rows[i].held_out == (i % 5 == 1)
+        assert rows[i].score < 0 and rows[i].held_out == (i % 5 == 1) and rows[i].train_tokens == total
+        assert math.isclose(rows[i].base_score, sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(known) + 1))) for w in own))
+
+
+def test_longer_unseen_words_are_less_likely(spark):
+    rng = random.Random(1)
+    long = ["".join(rng.choices("abcdefghij", k=n)) for n in (500, 1000, 10_000)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*long, *WORDS * 20])], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in mixture.score_texts(docs, F.col("doc_id") < 3).collect()}
+    assert scores[1] < 1.5 * scores[0] and scores[2] < 5 * scores[1]
 
 
 def test_fingerprints_are_sums_of_paragraphs(spark, docs, texts):
@@ -212,6 +243,21 @@ def test_token_files_give_back_single_documents(spark, docs, texts, tmp_path):
     ids = {r.doc_id: r.token_ids for r in token_files.read_documents(spark, str(tmp_path / "files"), [3, 5]).collect()}
     whole = {r.doc_id: r.token_ids for r in bpe.encode(docs, _tokenizer("byte_bpe_50k.tiktoken")).collect()}
     assert ids == {i: whole[i] + [2] for i in (3, 5)}
+    library = Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
+    for row, text in zip(rows, texts):
+        own = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        assert (row.n_tokens, row.ids_crc32) == (len(own), zlib.crc32(np.array(own, "<u4").tobytes()))
+
+
+def test_token_files_go_by_number_beyond_five_digits(spark, tmp_path):
+    for doc_id, number in ((1, "99999"), (2, "100000"), (3, "1000000")):
+        one = spark.createDataFrame([(doc_id, "one two")], "doc_id long, text string")
+        token_files.write_token_files(one, str(tmp_path / str(doc_id)), _tokenizer("byte_bpe_50k.json"), end_id=2)
+        part = next(p for p in (tmp_path / str(doc_id)).glob("part-*") if p.stat().st_size)
+        (tmp_path / "files").mkdir(exist_ok=True)
+        (tmp_path / "files" / f"part-{number}-x.txt").write_bytes(part.read_bytes())
+    rows = sorted(token_files.document_positions(spark, str(tmp_path / "files")).collect())
+    assert [(r.doc_id, r.start) for r in rows] == [(i + 1, i * rows[0].n_tokens) for i in range(3)]
 
 
 def test_empty_tables(spark):
