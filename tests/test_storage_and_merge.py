@@ -156,10 +156,11 @@ def test_csv_landing_is_parsed_once_and_curated_the_same(spark, tmp_path):
     landing = Landing(str(tmp_path / "landing"), format="csv", layout="{root}/{entity}/{entity}.csv")
     store = TableStore(spark, str(tmp_path / "lake"))
     result = curate(spark, landing, store, C.ORDERS)
-    assert (result.rows_read, result.rows_rejected, result.silver_rows) == (4, 1, 2)
+    # The amount that is no number makes its record a damaged one, not a row without amount.
+    assert (result.rows_read, result.rows_rejected, result.silver_rows, result.damaged_records) == (3, 1, 1, 1)
     assert os.path.isdir(tmp_path / "lake" / "staging" / "pedidos")
     silver = {r.id_pedido: r.monto for r in store.read("silver", "pedidos").collect()}
-    assert silver == {"O1": 10.0, "O3": None}
+    assert silver == {"O1": 10.0}
 
 
 def test_typed_catalog_reports_dropped_rows(spark, data_root, tmp_path, caplog):
