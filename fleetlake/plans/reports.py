@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlake import contracts as C
 from fleetlake.functions.audit import run_stamp
 from fleetlake.functions.text import number_from_text, timestamp_from_text
-from fleetlake.operators import kpis, marts, quality, references, telemetry
+from fleetlake.operators import delays, kpis, marts, medicines, quality, references, telemetry
 from fleetlake.operators.dictionary import apply_dictionary_types
 from fleetlake.operators.forecast import backtest, daily_orders, forecast_from_daily
 from fleetlake.plans.gold import DEMAND_TABLE, GOLD, SUMMARY_TABLE
@@ -410,3 +410,14 @@ REFERENCE_TABLES = ("catalogo", "clientes", "pedidos", "entregas", "sensores", "
 def candidate_references(spark: SparkSession, landing_dir: str, minimum: float = 95) -> DataFrame:
     """Which text columns of the landing tables seem to refer to which others."""
     return references.candidate_references({name: raw(spark, landing_dir, name) for name in REFERENCE_TABLES}, minimum)
+
+
+def order_state_conflicts(spark: SparkSession, landing_dir: str, storage_root: str | None = None) -> DataFrame:
+    """Orders whose state contradicts their deliveries."""
+    return delays.state_conflicts(curated(spark, landing_dir, "pedidos", storage_root),
+                                  curated(spark, landing_dir, "entregas", storage_root))
+
+
+def medicine_price_comparison(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Price range and cheapest brand of medicines with the same ingredient, form and strength."""
+    return medicines.compare_prices(raw(spark, landing_dir, "medicamentos"))
