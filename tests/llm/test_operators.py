@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fleetlake.llm import bpe, fingerprint, mixing, mixture, neardup, quality, sharding, token_files, topk
+from fleetlake.llm import bpe, fingerprint, mixing, mixture, neardup, quality, sharding, token_files, topk, word_order
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.preference import format_preferences
 
@@ -212,6 +212,32 @@ def test_longer_unseen_words_are_less_likely(spark):
     assert scores[1] < 1.5 * scores[0] and scores[2] < 5 * scores[1]
 
 
+def test_word_order_counts(spark):
+    rng = random.Random(2)
+    # Made-up sentences: after each first word comes its own second one, and all words are equally frequent.
+    pairs = [(f"first{i}", f"second{i}") for i in range(50)]
+    training = [" ".join(" ".join(rng.choice(pairs)) for _ in range(100)) for _ in range(100)]
+    usual = " ".join(" ".join(p) for p in pairs)
+    unusual = " ".join(f"{a} {b}" for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1]))
+    docs = spark.createDataFrame(list(enumerate([usual, unusual, *training])), "doc_id long, text string")
+    rows = {r.doc_id: r for r in mixture.score_texts(docs, F.col("doc_id") < 2).collect()}
+    assert math.isclose(rows[0].base_score, rows[1].base_score)
+    assert rows[0].score > 0.7 * rows[0].base_score and rows[0].score > rows[1].score + 50
+
+
+def test_word_probabilities_add_up_to_one():
+    rng = np.random.default_rng(3)
+    hashes, times = rng.integers(1, 1 << 60, 300).astype(np.uint64), rng.integers(2, 500, 300)
+    code = word_order.word_code(hashes, times, 40)
+    texts, starts = rng.integers(0, 301, 5000).astype(np.int32), np.arange(0, 5000, 100)
+    table, weights = np.zeros((2, 2 << word_order.SLOT_BITS), np.float32), word_order.first_weights()
+    word_order.count_contexts(code, table, texts, starts, 0)
+    word_order.learn(code, table, weights, texts, starts, 0)
+    after = np.stack([np.full(301, texts[0]), np.full(301, texts[1]), np.arange(301)], axis=1).astype(np.int32).ravel()
+    chances = word_order.chances(code, table, weights, after, np.arange(0, 903, 3), 0)[2::3]
+    assert math.isclose(np.exp(chances).sum(), 1, rel_tol=1e-4)
+
+
 def test_fingerprints_are_sums_of_paragraphs(spark, docs, texts):
     table = spark.createDataFrame([("a\nb\nb", "b\na\nb", "a\nb")], "x string, y string, less string")
     x, y, less = (fingerprint.fingerprint(F.col(c)) for c in ("x", "y", "less"))
