@@ -25,7 +25,7 @@ _OVERHEAD = 150
 AT_ONCE = 50_000
 
 _UNEVEN = r" ([\s\x{0b}\x{1c}-\x{1f}\x{85}\x{180e}\pZ]|$)"
-_BOUNDARY = re.compile(r" (?=[^\s᠎])")
+BOUNDARY = re.compile(r" (?=[^\s᠎])")
 
 
 def _chunk_lists(texts: pa.Array) -> pa.ListArray:
@@ -34,7 +34,7 @@ def _chunk_lists(texts: pa.Array) -> pa.ListArray:
     if not uneven.any():
         return pc.split_pattern(texts, " ")
     even, odd = np.flatnonzero(~uneven), np.flatnonzero(uneven)
-    cut = pa.array([_BOUNDARY.split(t) for t in texts.take(pa.array(odd)).to_pylist()], pa.list_(pa.string()))
+    cut = pa.array([BOUNDARY.split(t) for t in texts.take(pa.array(odd)).to_pylist()], pa.list_(pa.string()))
     both = pa.concat_arrays([pc.split_pattern(texts.take(pa.array(even)), " "), cut])
     return both.take(pa.array(np.argsort(np.concatenate([even, odd]), kind="stable")))
 

@@ -20,19 +20,23 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlake.llm.chunks import SLICE_BYTES, ChunkEncoder
+from fleetlake.llm.chunks import BOUNDARY, SLICE_BYTES, ChunkEncoder
 from fleetlake.llm.tables import saved
 from fleetlake.llm.words import slices
 
+#: Chunks that are encoded as one text.
+JOINED = 500
 _SKIPPABLE = 0x184D2A50
 _GAP = struct.pack("<II", _SKIPPABLE, 0)
 _FOOTER = "<QI"
@@ -73,8 +77,33 @@ def _encoder(tokenizer_json: str) -> ChunkEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return ChunkEncoder(lambda chunks: [array("I", e.ids).tobytes() for e in
-                                        tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    sizes = np.zeros(tokenizer.get_vocab_size() + 1, np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        # Byte-level vocabularies write each byte as one character.
+        sizes[min(number, len(sizes) - 1)] = len(token)
+
+    def encode(texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_joined(chunks: list[str]) -> list[bytes]:
+        """Encode chunks that open with a boundary many at a time, and cut their ids apart by the bytes they stand for."""
+        raw = b"".join(encode(["".join(chunks[k:k + JOINED]) for k in range(0, len(chunks), JOINED)]))
+        reached = np.cumsum(sizes[np.minimum(np.frombuffer(raw, np.uint32), len(sizes) - 1)])
+        wanted = np.cumsum(pc.binary_length(pa.array(chunks, pa.large_string())).to_numpy())
+        ends = np.searchsorted(reached, wanted)
+        if ends[-1] != len(reached) - 1 or (reached[ends] != wanted).any():
+            # Tokens that don't stand for their own bytes, as after a normalizer.
+            return encode(chunks)
+        cuts = [0, *(4 * (ends + 1)).tolist()]
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def encode_new(chunks: list[str]) -> list[bytes]:
+        opened = [BOUNDARY.match(c) is not None for c in chunks]
+        joined = iter(encode_joined(list(compress(chunks, opened))) if any(opened) else ())
+        single = iter(encode([c for c, is_open in zip(chunks, opened) if not is_open]))
+        return [next(joined if is_open else single) for is_open in opened]
+
+    return ChunkEncoder(encode_new)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:

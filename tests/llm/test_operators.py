@@ -13,6 +13,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -238,6 +239,36 @@ def test_word_probabilities_add_up_to_one():
     assert math.isclose(np.exp(chances).sum(), 1, rel_tol=1e-4)
 
 
+def test_token_file_encoder_joins_chunks(texts, monkeypatch):
+    with open(_tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    calls = []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.__dict__["own"] = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+        def __setattr__(self, name, value):
+            setattr(self.own, name, value)
+
+        def encode_batch_fast(self, given, **options):
+            calls.append(len(given))
+            return self.own.encode_batch_fast(given, **options)
+
+    plain = Tokenizer.from_str(definition)
+    plain.encode_special_tokens = True
+    monkeypatch.setattr(token_files.Tokenizer, "from_str", lambda text: Counting(plain), raising=False)
+    odd = ["  two  blanks  ", "a\n b\t c \n", "é ñ 漢字 \u00a0x \u180ey", "<|endoftext|> it's 12 345", " x", "", None]
+    given = [*texts, *odd, " ".join(f"w{i}" for i in range(2000))]
+    ids, bounds = token_files._encoder.__wrapped__(definition).encode(pa.array(given, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+        plain.encode(t or "", add_special_tokens=False).ids for t in given]
+    assert sum(calls) < 1000
+
+
 def test_fingerprints_are_sums_of_paragraphs(spark, docs, texts):
     table = spark.createDataFrame([("a\nb\nb", "b\na\nb", "a\nb")], "x string, y string, less string")
     x, y, less = (fingerprint.fingerprint(F.col(c)) for c in ("x", "y", "less"))
