@@ -140,15 +140,16 @@ class BytePairCodec:
             start = ends[start]
         return np.array(ids, np.uint32)
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        parts = [self._split.findall(chunk) for chunk in chunks]
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = [self._split.findall(chunk) for chunk in chunks.to_pylist()]
         ids = {word: self.ranks.get(word.encode()) for words in parts for word in words}
         open_words = [word for word, rank in ids.items() if rank is None]
         ids = {word: np.uint32(rank).tobytes() for word, rank in ids.items() if rank is not None}
         if open_words:
             merged = self.merge_words([word.encode() for word in open_words])
             ids.update(zip(open_words, map(np.ndarray.tobytes, merged)))
-        return [b"".join([ids[word] for word in words]) for words in parts]
+        found = [b"".join([ids[word] for word in words]) for words in parts]
+        return np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end and the bounds between texts; null counts as empty."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text per slice: the more, the fewer chunks are looked up again.
 SLICE_BYTES = 8 << 20
-#: Bytes that chunks and their ids may take when they are remembered between slices.
-REMEMBERED_BYTES = 200 << 20
-#: Bytes that Python needs for a remembered chunk besides its text and ids.
-_OVERHEAD = 150
+#: Bytes that chunks and their ids may take when they are remembered between slices: about a million chunks.
+REMEMBERED_BYTES = 48 << 20
 #: Chunks that are encoded in one call.
 AT_ONCE = 50_000
 
@@ -39,43 +38,68 @@ def _chunk_lists(texts: pa.Array) -> pa.ListArray:
     return both.take(pa.array(np.argsort(np.concatenate([even, odd]), kind="stable")))
 
 
+@dataclass
+class _Known:
+    """Different chunks with their ids, and the turn in which each was last looked up."""
+
+    chunks: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
+    ids: pa.Array = field(default_factory=lambda: pa.array([], pa.large_list(pa.uint32())))
+    used: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+
+    def is_full(self) -> bool:
+        return self.chunks.nbytes + self.ids.nbytes > REMEMBERED_BYTES
+
+    def recent(self) -> _Known:
+        """Leave out the chunks that weren't looked up for longest, up to half of all."""
+        kept = self.used >= np.median(self.used)
+        return _Known(self.chunks.filter(pa.array(kept)), self.ids.filter(pa.array(kept)), self.used[kept])
+
+
 class ChunkEncoder:
-    """``encode_new`` turns strings into their ids, as bytes of unsigned 32-bit integers."""
+    """Encodes texts with ``encode_new``, which turns strings into all their ids end to end and the count of each.
+
+    Of the strings in one call, either all open with a boundary or none does.
+    """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_new: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
         self._encode_new = encode_new
         #: By what stands before a chunk in its text: a blank, or nothing.
-        self._known: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
-        self._size = 0
+        self._known = {" ": _Known(), "": _Known()}
+        self._turn = 0
 
-    def _look_up(self, chunks: list[str], before: str) -> list[bytes]:
-        """Ids of different chunks, each with ``before`` in front of it."""
+    def _look_up(self, chunks: pa.Array, before: str) -> tuple[np.ndarray, pa.LargeListArray]:
+        """For chunks with ``before`` in front, the place of each one's ids in a list of ids."""
         known = self._known[before]
-        if self._size > REMEMBERED_BYTES:
-            for chunks_and_ids in self._known.values():
-                chunks_and_ids.clear()
-            self._size = 0
-        new = [c for c in chunks if c not in known]
+        if known.is_full():
+            known = known.recent()
+        if known.is_full():
+            known = _Known()
+        # Known chunks come first, so they keep their places and new ones follow.
+        coded = pa.concat_arrays([known.chunks, chunks]).dictionary_encode()
+        new = coded.dictionary.slice(len(known.chunks))
+        found = [known.ids]
         for k in range(0, len(new), AT_ONCE):
-            part = new[k:k + AT_ONCE]
-            ids = self._encode_new([before + c for c in part])
-            known.update(zip(part, ids))
-            self._size += sum(map(len, part)) + sum(map(len, ids)) + _OVERHEAD * len(part)
-        return list(map(known.__getitem__, chunks))
+            ids, counts = self._encode_new(pc.binary_join_element_wise(before, new.slice(k, AT_ONCE), ""))
+            found.append(pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)])), pa.array(ids)))
+        places = coded.indices.to_numpy()[len(known.chunks):]
+        used = np.concatenate([known.used, np.empty(len(new), np.int64)])
+        used[places] = self._turn
+        self._known[before] = _Known(coded.dictionary, pa.concat_arrays(found), used)
+        return places, self._known[before].ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end and the n + 1 bounds between texts; null counts as empty."""
         if not len(texts):
             return np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._turn += 1
         lists = _chunk_lists(pc.fill_null(texts.cast(pa.string()), ""))
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-        flat = lists.flatten()
-        coded, opening = flat.dictionary_encode(), flat.take(pa.array(bounds[:-1])).dictionary_encode()
-        codes = coded.indices.to_numpy().copy()
-        codes[bounds[:-1]] = len(coded.dictionary) + opening.indices.to_numpy()
-        found = self._look_up(coded.dictionary.to_pylist(), " ") + self._look_up(opening.dictionary.to_pylist(), "")
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)])),
-                                            pa.array(np.frombuffer(b"".join(found), np.uint32)))
-        ends = np.concatenate([[0], np.cumsum(lengths[codes])])
-        return ids.take(pa.array(codes)).flatten().to_numpy(), ends[bounds]
+        flat, opens = lists.flatten(), np.zeros(bounds[-1], bool)
+        opens[bounds[:-1]] = True
+        places = np.empty(len(flat), np.int64)
+        places[opens], opening = self._look_up(flat.filter(pa.array(opens)), "")
+        places[~opens], following = self._look_up(flat.filter(pa.array(~opens)), " ")
+        places[~opens] += len(opening)
+        ids = pa.concat_arrays([opening, following])
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy()[places])])
+        return ids.take(pa.array(places)).flatten().to_numpy(), ends[bounds]

@@ -20,7 +20,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress
 from typing import BinaryIO
 
 import numpy as np
@@ -82,26 +81,23 @@ def _encoder(tokenizer_json: str) -> ChunkEncoder:
         # Byte-level vocabularies write each byte as one character.
         sizes[min(number, len(sizes) - 1)] = len(token)
 
-    def encode(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [array("I", e.ids) for e in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
-    def encode_joined(chunks: list[str]) -> list[bytes]:
-        """Encode chunks that open with a boundary many at a time, and cut their ids apart by the bytes they stand for."""
-        raw = b"".join(encode(["".join(chunks[k:k + JOINED]) for k in range(0, len(chunks), JOINED)]))
-        reached = np.cumsum(sizes[np.minimum(np.frombuffer(raw, np.uint32), len(sizes) - 1)])
-        wanted = np.cumsum(pc.binary_length(pa.array(chunks, pa.large_string())).to_numpy())
+    def encode_new(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode chunks that open with a boundary many at a time, and tell their ids apart by the bytes they stand for."""
+        if BOUNDARY.match(chunks[0].as_py()) is None:
+            return encode(chunks)
+        runs = pa.array([*range(0, len(chunks), JOINED), len(chunks)], pa.int32())
+        ids, _ = encode(pc.binary_join(pa.ListArray.from_arrays(runs, chunks), ""))
+        reached = np.cumsum(sizes[np.minimum(ids, len(sizes) - 1)])
+        wanted = np.cumsum(pc.binary_length(chunks).to_numpy(), dtype=np.int64)
         ends = np.searchsorted(reached, wanted)
         if ends[-1] != len(reached) - 1 or (reached[ends] != wanted).any():
             # Tokens that don't stand for their own bytes, as after a normalizer.
             return encode(chunks)
-        cuts = [0, *(4 * (ends + 1)).tolist()]
-        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def encode_new(chunks: list[str]) -> list[bytes]:
-        opened = [BOUNDARY.match(c) is not None for c in chunks]
-        joined = iter(encode_joined(list(compress(chunks, opened))) if any(opened) else ())
-        single = iter(encode([c for c, is_open in zip(chunks, opened) if not is_open]))
-        return [next(joined if is_open else single) for is_open in opened]
+        return ids, np.diff(ends, prepend=-1)
 
     return ChunkEncoder(encode_new)
 

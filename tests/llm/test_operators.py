@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fleetlake.llm import bpe, fingerprint, mixing, mixture, neardup, quality, sharding, token_files, topk, word_order
+from fleetlake.llm import bpe, chunks, fingerprint, mixing, mixture, neardup, quality, sharding, token_files, topk, word_order
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.preference import format_preferences
 
@@ -269,6 +269,33 @@ def test_token_file_encoder_joins_chunks(texts, monkeypatch):
     assert sum(calls) < 1000
 
 
+def test_token_file_encoder_keeps_common_chunks_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(chunks, "REMEMBERED_BYTES", 20_000)
+    with open(_tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    plain, given = Tokenizer.from_str(definition), []
+
+    class Recording:
+        def __getattr__(self, name):
+            return getattr(plain, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(token_files.Tokenizer, "from_str", lambda text: Recording(), raising=False)
+    encoder = token_files._encoder.__wrapped__(definition)
+    for turn in range(40):
+        text = " ".join(["start", *(f"common{i}x" for i in range(50)), *(f"rare{turn}y{i}" for i in range(50))])
+        ids, _ = encoder.encode(pa.array([text, "", None]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert "".join(given).count("common7x") == 1
+    assert "".join(given).count("rare3y7 ") == 1
+    again, _ = encoder.encode(pa.array(["start rare0y7"]))
+    assert again.tolist() == plain.encode("start rare0y7", add_special_tokens=False).ids
+    assert "".join(given).count("rare0y7") == 2
+
+
 def test_fingerprints_are_sums_of_paragraphs(spark, docs, texts):
     table = spark.createDataFrame([("a\nb\nb", "b\na\nb", "a\nb")], "x string, y string, less string")
     x, y, less = (fingerprint.fingerprint(F.col(c)) for c in ("x", "y", "less"))
