@@ -11,6 +11,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -194,6 +195,14 @@ def test_shards_are_contiguous_and_balanced(docs, texts):
         assert abs(sum(r.size for r in own) - sum(r.size for r in rows) / 4) <= largest
 
 
+def test_text_scores_put_little_text_in_a_row(monkeypatch):
+    monkeypatch.setattr(mixture.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(12), "text": ["one two " * (1 << 17)] * 12, "held_out": [False] * 12})
+    rows = pa.Table.from_batches(mixture._word_slices(iter([batch])))
+    assert sorted(rows["doc_ids"].combine_chunks().flatten().to_pylist()) == list(range(12))
+    assert max(map(sum, rows["n_bytes"].to_pylist())) <= (8 << 20) + 12
+
+
 def test_text_scores(docs, texts):
     rows = {r.doc_id: r for r in mixture.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
     words = [(t or "").lower().split() + [""] for t in texts]
