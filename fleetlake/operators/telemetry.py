cold_chain_handovers: readings are shuffled by vehicle and slot only once

Symptom: Finding the last reading before each hand-over shuffled over four times the size of its input.
Evidence: Readings were reduced to one row per time twice, as the search within slots and the last reading of each slot shuffled them separately. Then the last readings of all slots went back to the hand-overs.
Fix: Both steps read one shuffle by vehicle and slot. Rows no longer carry the time of a reading twice, and only slots with hand-overs go back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1371 -> 983 s, shuffle 4.37 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.50 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 5321 -> 3595 s, shuffle 26.48 -> 13.70 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.01 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 1061 -> 1048 s, shuffle 4.06 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.49 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -188,24 +188,26 @@ def last_readings(events: DataFrame, readings: DataFrame) -> DataFrame:
     (the highest at that time, NULL without a measurement) and critica
     (whether any reading at that time was critical); all are NULL without a
     reading.  As in :func:`_consecutive`, the search runs within slots of ten
-    minutes and then over one row per slot.
+    minutes and then over one row per slot.  Both read one shuffle of the rows,
+    dealt by vehicle and slot.
     """
     temp = F.col("temperatura")
     seen = (readings.filter(F.col("vehiculo").isNotNull() & F.col("timestamp").isNotNull())
-            .groupBy("vehiculo", "timestamp")
+            .groupBy("vehiculo", F.col("timestamp").alias("_at"))
             .agg(F.max(F.when(~F.isnan(temp), temp)).alias("temperatura"),
-                 F.coalesce(F.max(F.col("evento") == F.lit(CRITICAL)), F.lit(False)).alias("critica"))
-            .select("vehiculo", F.col("timestamp").alias("_at"),
-                    F.struct(F.col("timestamp").alias("hora_lectura"), "temperatura", "critica").alias("_seen")))
+                 F.coalesce(F.max(F.col("evento") == F.lit(CRITICAL)), F.lit(False)).alias("critica")))
     asked = events.select("vehiculo", F.col("hora_entrega").alias("_at"), F.struct(*events.columns).alias("_event"))
-    rows = seen.unionByName(asked, allowMissingColumns=True).withColumn("_slot", _slot(F.col("_at")))
+    rows = (seen.unionByName(asked, allowMissingColumns=True).withColumn("_slot", _slot(F.col("_at")))
+            .filter(F.col("vehiculo").isNotNull() & F.col("_slot").isNotNull()).repartition("vehiculo", "_slot"))
+    reading = F.when(F.col("_event").isNull(), F.struct(F.col("_at").alias("hora_lectura"), "temperatura", "critica"))
     so_far = (Window.partitionBy("vehiculo", "_slot").orderBy("_at", F.col("_event").isNotNull())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inside = (rows.withColumn("_seen", F.last("_seen", ignorenulls=True).over(so_far))
+    inside = (rows.withColumn("_seen", F.last(reading, ignorenulls=True).over(so_far))
               .filter(F.col("_event").isNotNull()))
     earlier = Window.partitionBy("vehiculo").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = (rows.groupBy("vehiculo", "_slot").agg(F.max("_seen").alias("_last"))
-             .select("vehiculo", "_slot", F.last("_last", ignorenulls=True).over(earlier).alias("_before")))
+    slots = (rows.groupBy("vehiculo", "_slot").agg(F.max(reading).alias("_last"), F.count("_event").alias("_asked"))
+             .withColumn("_before", F.last("_last", ignorenulls=True).over(earlier))
+             .filter(F.col("_asked") > 0).select("vehiculo", "_slot", "_before"))
     return (inside.join(slots, ["vehiculo", "_slot"])
             .withColumn("_seen", F.coalesce("_seen", "_before")).select("_event.*", "_seen.*"))
 

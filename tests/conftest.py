@@ -1,5 +1,8 @@
+import contextlib
+import io
 import math
 import os
+import re
 import tempfile
 from datetime import date, datetime
 from decimal import Decimal
@@ -47,6 +50,14 @@ def duck(landing_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def shuffles(df) -> int:
+    """Shuffles that ran for ``df``, without those read again."""
+    df.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return len(re.findall(r"- Exchange ", plan.getvalue().split("Initial Plan")[0]))
+
+
 def _norm(v):
     if isinstance(v, float):
         return ("nan",) if math.isnan(v) else v

@@ -10,7 +10,7 @@ from fleetlake import contracts as C
 from fleetlake.operators import kpis, telemetry
 from fleetlake.plans import reports
 from fleetlake.plans.curated_sql import with_curated
-from tests.conftest import duck, landing
+from tests.conftest import duck, landing, shuffles
 
 
 def _excursions(rows, limit):
@@ -69,6 +69,30 @@ def test_reading_at_the_moment_of_hand_over_counts(spark):
     assert got == {"A": (t, 9.0, True), "B": (None, None, None), "C": (t + timedelta(minutes=1), 3.0, False)}
 
 
+def test_last_readings_shuffle_rows_by_slot_once(spark):
+    t = datetime(2024, 3, 1, 12, 0)
+    readings = spark.createDataFrame([("V1", t, 1.0, 1.0, 5.0, "OK")], C.READINGS_SCHEMA)
+    events = spark.createDataFrame([("A", "V1", t)], "id_pedido string, vehiculo string, hora_entrega timestamp_ntz")
+    # By time of reading, by slot and by vehicle.
+    assert shuffles(telemetry.last_readings(events, readings)) == 3
+
+
+def test_last_readings_with_missing_values_and_repeats(spark):
+    t = datetime(2024, 3, 1, 12, 0)
+    readings = [("V1", t, 1.0, 1.0, 5.0, None), ("V1", t, 1.0, 1.0, 5.0, None), ("V1", None, 1.0, 1.0, 7.0, "OK"),
+                (None, t, 1.0, 1.0, 8.0, "OK"), ("V2", t, None, None, None, "TEMP_CRITICA"), ("V2", t, None, None, math.nan, "OK")]
+    later = t + timedelta(minutes=9)
+    events = [("A", "V1", later), ("A", "V1", later), ("B", "V1", None), ("C", None, t), (None, "V2", later + timedelta(hours=1)),
+              ("D", "V3", t)]
+    schema = "id_pedido string, vehiculo string, hora_entrega timestamp_ntz"
+    found = telemetry.last_readings(spark.createDataFrame(events, schema), spark.createDataFrame(readings, C.READINGS_SCHEMA))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("A", "V1", later, t, 5.0, False)] * 2 + [(None, "V2", later + timedelta(hours=1), t, None, True),
+                                                   ("D", "V3", t, None, None, None)], key=str)
+    none = telemetry.last_readings(spark.createDataFrame(events, schema), spark.createDataFrame([], C.READINGS_SCHEMA))
+    assert sorted(r.id_pedido for r in none.collect() if r.hora_lectura is None and r.id_pedido) == ["A", "A", "D"]
+
+
 def test_category_mix_counts_orders_once(spark):
     features = spark.createDataFrame(
         [("1", "2024-03-01", "Sur", "Ropa"), ("1", "2024-03-01", "Sur", "Ropa"), ("2", "2024-03-09", "Sur", None),
