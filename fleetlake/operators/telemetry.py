vehicle_temperature_excursion_minutes: readings are shuffled by vehicle and slot only once

Symptom: Pairing each reading with the one before it shuffled over three times the size of the input.
Evidence: The pairing within slots and the first and last reading of each slot each shuffled all readings by vehicle and slot.
Fix: Both steps read one shuffle. Slots are put in order by their first reading, so their number no longer travels with them. position_jumps pairs its readings in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 572 -> 542 s, shuffle 2.60 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 512 MB; at 6 GB of input CPU 3153 -> 2438 s, shuffle 15.94 -> 10.42 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 805 -> 512 MB; with hot keys, at 1 GB of input CPU 649 -> 610 s, shuffle 2.39 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 520 MB.

@@ -119,14 +119,16 @@ def _consecutive(readings: DataFrame) -> DataFrame:
 
     Readings are paired within slots of ten minutes.  A slot's first reading
     gets its predecessor from the vehicle's slot before, through a window over
-    one row per slot.  So no task sorts all raw readings of a vehicle.
+    one row per slot.  So no task sorts all raw readings of a vehicle.  Both
+    steps read one shuffle of the readings, dealt by vehicle and slot.
     """
-    slotted = readings.select("vehiculo", "_to", _slot(F.col("_to.timestamp")).alias("_slot"))
+    slotted = (readings.select("vehiculo", "_to", _slot(F.col("_to.timestamp")).alias("_slot"))
+               .repartition("vehiculo", "_slot"))
     within = Window.partitionBy("vehiculo", "_slot").orderBy("_to")
     inside = slotted.select("vehiculo", F.lag("_to").over(within).alias("_from"), "_to")
     slots = slotted.groupBy("vehiculo", "_slot").agg(F.min("_to").alias("_to"), F.max("_to").alias("_last"))
     between = slots.select(
-        "vehiculo", F.lag("_last").over(Window.partitionBy("vehiculo").orderBy("_slot")).alias("_from"), "_to")
+        "vehiculo", F.lag("_last").over(Window.partitionBy("vehiculo").orderBy("_to")).alias("_from"), "_to")
     return inside.unionByName(between).filter(F.col("_from").isNotNull())
 
 

@@ -42,6 +42,23 @@ def test_excursions_against_brute_force(spark, data_root, folder):
     assert all(abs(got[k][0] - want[k][0]) < 1e-6 and got[k][1] == want[k][1] for k in want)
 
 
+def test_excursions_shuffle_readings_by_slot_once(spark):
+    readings = spark.createDataFrame([("V1", datetime(2024, 3, 1, 12, m), 1.0, 1.0, 9.0, "OK") for m in (0, 1, 30)],
+                                     C.READINGS_SCHEMA)
+    # By time of reading, by slot, by vehicle, and by vehicle and day.
+    assert shuffles(telemetry.temperature_excursions(readings)) == 4
+
+
+def test_excursions_with_missing_values_and_repeats(spark):
+    t = datetime(2024, 3, 1, 23, 50)
+    at = [(0, 9.0), (0, 9.0), (0, 3.0), (4, None), (4, math.nan), (5, -99.9), (6, 10.0), (12, 2.0), (90, 12.0), (95, 8.0), (None, 50.0)]
+    readings = [("V1", None if m is None else t + timedelta(minutes=m), None, None, temp, None) for m, temp in at]
+    readings += [(None, t, None, None, 20.0, "OK"), ("V2", t, None, None, 20.0, "OK")]
+    found = telemetry.temperature_excursions(spark.createDataFrame(readings, C.READINGS_SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [("V1", date(2024, 3, 1), 10.0, 10.0), ("V1", date(2024, 3, 2), 7.0, 12.0)]
+    assert telemetry.temperature_excursions(spark.createDataFrame([], C.READINGS_SCHEMA)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_last_readings_against_brute_force(spark, data_root, folder):
     landing_dir = landing(data_root, folder)
