@@ -214,24 +214,34 @@ def last_readings(events: DataFrame, readings: DataFrame) -> DataFrame:
             .withColumn("_seen", F.coalesce("_seen", "_before")).select("_event.*", "_seen.*"))
 
 
+def _joined(sessions: DataFrame, pause: Column, *keys: str) -> DataFrame:
+    """Join the sessions of equal ``keys`` that have less than ``pause`` between one and the next."""
+    in_order = Window.partitionBy(*keys).orderBy("inicio")
+    starts = F.coalesce((F.lag("fin").over(in_order) + pause <= F.col("inicio")).cast("int"), F.lit(1))
+    return (sessions.withColumn("_starts", starts).withColumn("_trip", F.sum("_starts").over(in_order))
+            .groupBy(*keys, "_trip")
+            .agg(F.min("inicio").alias("inicio"), F.max("fin").alias("fin"), F.sum("lecturas").alias("lecturas"), F.max("temp_max").alias("temp_max"))
+            .drop("_trip"))
+
+
 def vehicle_trips(readings: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     """Trips of each vehicle: readings with less than ``pause_seconds`` between one and the next.
 
     Sessions are first formed within each vehicle and day, so that a vehicle
-    with very many readings is spread over its days.  Sessions that go on over
-    midnight are joined afterwards, when few rows are left.
+    with very many readings is spread over its days.  Only those less than a
+    pause away from midnight can go on in another day; they are joined
+    afterwards, when few rows are left.
     """
     temperature = F.col("temperatura")
     measured = F.when(~F.isnan(temperature) & (temperature != TEMPERATURE_SENTINEL), temperature)
-    # A session also takes a reading at its very end, so it ends a microsecond early.
-    sessions = (readings.where("vehiculo IS NOT NULL AND timestamp IS NOT NULL")
-                .select("vehiculo", "timestamp", F.to_date("timestamp").alias("dia"), measured.alias("temp"))
-                .groupBy("vehiculo", "dia", F.session_window("timestamp", f"{pause_seconds * 1_000_000 - 1} microseconds"))
-                .agg(F.min("timestamp").alias("inicio"), F.max("timestamp").alias("fin"), F.count("*").alias("lecturas"), F.max("temp").alias("temp_max")))
-    in_order = Window.partitionBy("vehiculo").orderBy("inicio")
-    starts = F.coalesce((elapsed_seconds(F.lag("fin").over(in_order), F.col("inicio")) >= pause_seconds).cast("int"), F.lit(1))
-    return (sessions.withColumn("_starts", starts).withColumn("_trip", F.sum("_starts").over(in_order))
-            .groupBy("vehiculo", "_trip")
-            .agg(F.min("inicio").alias("inicio"), F.max("fin").alias("fin"), F.sum("lecturas").alias("lecturas"), F.max("temp_max").alias("temp_max"))
-            .select("vehiculo", "inicio", "fin", (elapsed_seconds(F.col("inicio"), F.col("fin")).cast("double") / 60).alias("minutos"),
-                    "lecturas", "temp_max"))
+    single = (readings.select("vehiculo", F.to_date("timestamp").alias("dia"), F.col("timestamp").alias("inicio"), measured.alias("temp_max"))
+              .where("vehiculo IS NOT NULL AND dia IS NOT NULL")
+              .repartition("vehiculo", "dia").withColumns({"fin": F.col("inicio"), "lecturas": F.lit(1)}))
+    pause = F.make_dt_interval(secs=F.lit(pause_seconds))
+    sessions = _joined(single, pause, "vehiculo", "dia")
+    near_midnight = ((F.col("inicio") < F.col("dia").cast("timestamp_ntz") + pause)
+                     | (F.col("fin") + pause > F.date_add("dia", 1).cast("timestamp_ntz")))
+    trips = (sessions.where(~near_midnight).drop("dia")
+             .unionByName(_joined(sessions.where(near_midnight).drop("dia"), pause, "vehiculo")))
+    return trips.select("vehiculo", "inicio", "fin", (elapsed_seconds(F.col("inicio"), F.col("fin")).cast("double") / 60).alias("minutos"),
+                        "lecturas", "temp_max")

@@ -2,6 +2,7 @@
 
 import bisect
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -10,7 +11,7 @@ import pytest
 from fleetlake import contracts as C
 from fleetlake.operators import telemetry
 from fleetlake.plans import loads, reports
-from tests.conftest import assert_same_rows, landing
+from tests.conftest import assert_same_rows, landing, shuffles
 
 
 def _trips(readings, pause):
@@ -49,6 +50,27 @@ def test_trips_go_on_over_midnight_and_end_after_the_pause(spark):
     assert [r.lecturas for r in found.orderBy("inicio").collect()] == [5, 1, 2, 2]
 
 
+@pytest.mark.parametrize("hours", [0.5, 5, 50])
+def test_trips_with_missing_values_repeats_and_long_pauses(spark, hours):
+    # Made-up readings: hours after midnight, some of them exactly a pause away from it or from each other.
+    start = datetime(2024, 2, 28)
+    at = [0, 0, 0.5, 5, 9, 12, 23.5, 23.5, 23.75, 24, 24.25, 43, 48, 71, 71.6, 72, 121, 122, 171.9, 222]
+    temps = [None, math.nan, -99.9, 7.5]
+    rows = [("V" if i % 7 else "W", start + timedelta(hours=h), None, None, temps[i % 4], None) for i, h in enumerate(at)]
+    rows += [(None, start, None, None, 1.0, "OK"), ("V", None, None, None, 1.0, "OK")]
+    found = telemetry.vehicle_trips(spark.createDataFrame(rows, C.READINGS_SCHEMA), int(hours * 3600))
+    assert_same_rows(found.collect(), _trips(rows, timedelta(hours=hours)))
+
+
+def test_only_trips_near_midnight_are_shuffled_by_vehicle(spark):
+    rows = [("V", datetime(2024, 2, 28, hour), None, None, 1.0, "OK") for hour in (0, 12, 23)]
+    trips = telemetry.vehicle_trips(spark.createDataFrame(rows, C.READINGS_SCHEMA))
+    assert shuffles(trips) == 2
+    plan = trips._jdf.queryExecution().sparkPlan().toString()
+    by_vehicle = re.split(r"Window .*specifiedwindowframe.*\], \[vehiculo#\d+\]", plan)[-1]
+    assert "Filter" in by_vehicle.split("Aggregate")[0]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("minimum", [95, 20])
 def test_references_match_a_comparison_of_all_columns(spark, data_root, folder, minimum):
